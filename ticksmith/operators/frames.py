@@ -53,3 +53,27 @@ def home_only(df: DataFrame) -> DataFrame:
 
 def frame_count(col: Column, spec: WindowSpec) -> Column:
     return F.count(col).over(spec)
+
+
+def trailing(
+    df: DataFrame,
+    keys: Sequence[str],
+    step_ms: int,
+    span_ms: int,
+    aggregates: dict,
+    chunk: int | None = None,
+) -> DataFrame:
+    """Add each ``aggregates[name](frame)`` column, evaluated over the row's
+    trailing frame of buckets ``k-N+1 .. k`` (``k`` from ``window_start``),
+    on time-chunked partitions."""
+    from ticksmith.functions.timeutil import steps
+
+    n = steps(span_ms, step_ms)
+    chunk = chunk or default_chunk(n)
+    keys = list(keys)
+    base = df.columns
+    x = df.withColumn("_k", F.floor(F.unix_millis("window_start") / F.lit(step_ms)).cast("long"))
+    x = chunk_rows(x, "_k", before=n - 1, after=0, chunk=chunk)
+    frame = chunk_window(keys, "_k").rangeBetween(-(n - 1), 0)
+    x = x.select("*", *[fn(frame).alias(name) for name, fn in aggregates.items()])
+    return home_only(x).select(*base, *aggregates)
