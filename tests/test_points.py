@@ -75,8 +75,14 @@ def test_export_records_default_zero(spark):
 @pytest.mark.parametrize(
     "num, den, expect",
     [(3.0, 1.0, 3.0), (8.0, 3.0, 2.666666667), (12.0, 16.0, 0.75), (1.1, 1.0, 1.1), (-1.0, 3.0, -0.333333333),
-     (1.08412, 1.08405, 1.000064573), (5.0, 5.0, 1.0)],
+     (1.08412, 1.08405, 1.000064573), (5.0, 5.0, 1.0),
+     (0.800000011920929, 0.4000000059604645, 2.0), (0.30000001192092896, 1.2000000476837158, 0.25),
+     (2.215444e9, 1.107722e9, 2.0), (1.2e-5, 4e-6, 3.0), (7.0, -2.0, -3.5), (1e-3, 3.0, 0.000333334)],
 )
 def test_ceil_ratio_9(spark, num, den, expect):
+    from decimal import ROUND_CEILING, Decimal
+
+    exact = float((Decimal(repr(num)) / Decimal(repr(den))).quantize(Decimal("1e-9"), rounding=ROUND_CEILING))
     got = spark.range(1).select(ceil_ratio_9(F.lit(num), F.lit(den)).alias("r")).collect()[0]["r"]
-    assert got == pytest.approx(expect, abs=1e-15)
+    assert got == exact
+    assert got == pytest.approx(expect, abs=2e-9)

@@ -163,3 +163,4 @@ def trailing_indicators(
     base = [c for c in bars_df.columns]
     tail = list(extra) + list(frame_cols)
     return df.select(*base, *INDICATORS, *tail)
+

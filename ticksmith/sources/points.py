@@ -55,13 +55,9 @@ def split_valid(points: DataFrame) -> tuple[DataFrame, DataFrame]:
     return good, bad
 
 
-def route_by_type(points: DataFrame) -> DataFrame:
-    """Tag valid points with their value type.
-
-    INT and LONG values go to ``lng_value``; DOUBLE, FLOAT (widened exactly)
-    and number-as-text that reads as a plain decimal go to ``dbl_value``.
-    Text that is not a number is dropped.
-    """
+def typed_columns() -> tuple[Column, Column, Column]:
+    """(value_type, lng_value, dbl_value) of a point's ``data`` struct;
+    value_type is null for text that is not a number."""
     d = F.col("data")
     text_num = parse_plain_decimal(d["num_as_string"])
     vtype = (
@@ -72,11 +68,22 @@ def route_by_type(points: DataFrame) -> DataFrame:
     )
     lng = F.coalesce(d["int_val"].cast("long"), d["long_val"])
     dbl = F.coalesce(d["double_val"], d["float_val"].cast("double"), text_num)
+    return vtype, F.when(vtype != "DOUBLE", lng).cast("long"), F.when(vtype == "DOUBLE", dbl)
+
+
+def route_by_type(points: DataFrame) -> DataFrame:
+    """Tag valid points with their value type.
+
+    INT and LONG values go to ``lng_value``; DOUBLE, FLOAT (widened exactly)
+    and number-as-text that reads as a plain decimal go to ``dbl_value``.
+    Text that is not a number is dropped.
+    """
+    vtype, lng, dbl = typed_columns()
     return (
         points.withColumn("value_type", vtype)
+        .withColumn("lng_value", lng)
+        .withColumn("dbl_value", dbl)
         .filter(F.col("value_type").isNotNull())
-        .withColumn("lng_value", F.when(F.col("value_type") != "DOUBLE", lng).cast("long"))
-        .withColumn("dbl_value", F.when(F.col("value_type") == "DOUBLE", dbl))
     )
 
 
