@@ -36,6 +36,16 @@ from ticksmith.operators.frames import chunk_rows, chunk_window, default_chunk,
 
 CustomIndicator = Callable[[WindowSpec], Column]
 
+try:
+    from pyspark import cloudpickle as _cloudpickle
+
+    from ticksmith.functions import frame_kernel as _frame_kernel
+
+    # ship the kernel with the tasks, so executors need no installed copy
+    _cloudpickle.register_pickle_by_value(_frame_kernel)
+except (ImportError, AttributeError):
+    pass
+
 
 def rsi_columns(up: Column, down: Column, n: Column) -> dict[str, Column]:
     gain = up / n
@@ -96,6 +106,71 @@ def trailing_indicators(
 ) -> DataFrame:
     """Bars with every default indicator over their own trailing frame.
 
+    The default indicators come from one vectorized kernel applied to each
+    (series, time chunk) group (:mod:`ticksmith.functions.frame_kernel`):
+    Spark's sliding frames re-aggregate the whole frame for every row, which
+    costs N times more.  ``custom`` maps extra metric names to functions of
+    the frame's window spec (rows ordered by bucket ``_k``); with
+    ``frame_bars`` the frame's bars are also returned as ``_frame``.  Those
+    two use Spark window frames.
+    """
+    if custom or frame_bars:
+        return trailing_indicators_windowed(
+            bars_df, step_ms, span_ms, alpha, factor, keys, custom, frame_bars, chunk
+        )
+    return _kernel_indicators(bars_df, step_ms, span_ms, alpha, factor, keys, chunk)
+
+
+def _kernel_indicators(bars_df, step_ms, span_ms, alpha, factor, keys, chunk) -> DataFrame:
+    from pyspark.sql import types as T
+
+    from ticksmith.functions import frame_kernel
+
+    keys = list(keys)
+    n_steps = steps(span_ms, step_ms)
+    chunk = chunk or default_chunk(n_steps)
+    df = bars_df.withColumn(
+        "_k", F.floor(F.unix_millis("window_start") / F.lit(step_ms)).cast("long")
+    )
+    df = chunk_rows(df, "_k", before=n_steps - 1, after=0, chunk=chunk)
+    # times travel as epoch microseconds: pandas cannot hold every timestamp
+    times = [f.name for f in df.schema.fields if isinstance(f.dataType, (T.TimestampType, T.TimestampNTZType))]
+    for c in times:
+        df = df.withColumn(c, F.unix_micros(c))
+    base_fields = [f for f in df.schema.fields]
+    out_schema = T.StructType(base_fields + [
+        T.StructField(n, T.LongType() if n == "SUM_MOVEMENT_COUNT" else T.DoubleType()) for n in INDICATORS
+    ])
+
+    def per_chunk(pdf):
+        pdf = pdf.sort_values("_k", kind="stable").reset_index(drop=True)
+        res = frame_kernel.frame_indicators(
+            pdf["_k"].to_numpy(), pdf["LAST"].to_numpy(dtype="float64"), pdf["SUM"].to_numpy(dtype="float64"),
+            pdf["DATA_POINT_COUNT"].to_numpy(dtype="int64"), n_steps, alpha, factor,
+        )
+        for name in INDICATORS:
+            pdf[name] = res[name]
+        return pdf[pdf["_home"]]
+
+    out = df.groupBy(*keys, "_part").applyInPandas(per_chunk, out_schema)
+    for c in times:
+        out = out.withColumn(c, F.timestamp_micros(c))
+    return out.select(*bars_df.columns, *INDICATORS)
+
+
+def trailing_indicators_windowed(
+    bars_df: DataFrame,
+    step_ms: int,
+    span_ms: int,
+    alpha: float = 0.5,
+    factor: float = 2.0,
+    keys: Sequence[str] = KEY,
+    custom: Mapping[str, CustomIndicator] | None = None,
+    frame_bars: bool = False,
+    chunk: int | None = None,
+) -> DataFrame:
+    """Bars with every default indicator over their own trailing frame.
+
     ``custom`` maps extra metric names to functions of the frame's window
     spec (rows ordered by bucket ``_k``).  With ``frame_bars`` the frame's
     bars are also returned as ``_frame``, an ordered array of structs.
