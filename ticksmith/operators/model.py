@@ -122,12 +122,14 @@ def infer_schema(train_stats: DataFrame, kinds: dict[str, str]) -> DataFrame:
 
 def validate_features(stats: DataFrame, schema: DataFrame, kinds: dict[str, str],
                       splits: Sequence[str] = ("train", "eval")) -> DataFrame:
-    """Problems per split and feature: missing, extra, type or shape."""
+    """Problems per split and feature: missing, extra, type or shape.  Only
+    splits that have examples are checked."""
     kind = F.lit(None).cast("string")
     for f, k in kinds.items():
         kind = F.when(F.col("feature") == f, F.lit(k)).otherwise(kind)
     have = stats.select("split", "feature", kind.alias("_type"), "n_missing", "n_examples", "min_len", "max_len")
-    want = schema.withColumn("split", F.explode(F.array(*[F.lit(s) for s in splits])))
+    want = schema.withColumn("split", F.explode(F.array(*[F.lit(x) for x in splits])))
+    want = want.join(stats.select("split").distinct(), "split", "left_semi")
     j = want.join(have, ["split", "feature"], "full_outer")
     problems = F.array(
         F.when(F.col("required") & (F.col("n_examples").isNull() | (F.col("n_missing") > 0)), F.lit("missing")),
