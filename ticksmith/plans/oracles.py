@@ -1,5 +1,17 @@
-"""DuckDB SQL stating the result of queries whose output is a plain
-relational expression of the stored tables (tables are registered as views
-under their own names)."""
+"""The DuckDB SQL of each query that has one, by query name."""
 
-ORACLES: dict[str, str] = {}
+from ticksmith.plans import point_jobs, stored_jobs
+
+ORACLES: dict[str, str] = {
+    "list_symbols": stored_jobs.LIST_SYMBOLS_SQL,
+    "coverage": stored_jobs.COVERAGE_SQL,
+    "rsi_extremes": stored_jobs.RSI_EXTREMES_SQL,
+    "signals": stored_jobs.SIGNALS_SQL,
+    "unreliable_rsi": stored_jobs.UNRELIABLE_RSI_SQL,
+    "train_eval_split": stored_jobs.TRAIN_EVAL_SPLIT_SQL,
+    "enough_rows": stored_jobs.ENOUGH_ROWS_SQL,
+    "latest_price": stored_jobs.LATEST_PRICE_SQL,
+    "first_hours": stored_jobs.FIRST_HOURS_SQL,
+    "series_range": stored_jobs.SERIES_RANGE_SQL,
+    "select_series": point_jobs.SELECT_SERIES_SQL,
+}

@@ -18,6 +18,12 @@ from ticksmith.sources.tables import load
 
 BOUNDS = ["window_start", "window_end"]
 
+# DuckDB SQL stating the result of series selection over the points table.
+SELECT_SERIES_SQL = """
+SELECT seq, major_key, minor_key, ts FROM points
+WHERE (major_key, minor_key) IN (('EURUSD', 'BID'), ('EURUSD', 'ASK'), ('USDJPY', 'BID'))
+"""
+
 
 def _points(spark: SparkSession, data_dir: str) -> DataFrame:
     use_utc(spark)

@@ -13,6 +13,60 @@ from ticksmith.sources.tables import load
 
 AS_OF = "2026-11-05T00:00:00Z"
 
+# DuckDB SQL stating the results of the plain relational queries below, over
+# the stored tables registered as views under their own names.
+LIST_SYMBOLS_SQL = "SELECT DISTINCT symbol FROM metric_history"
+COVERAGE_SQL = """
+SELECT symbol, count(*) AS n_rows, min(timestamp) AS first_timestamp, max(timestamp) AS last_timestamp
+FROM price_history GROUP BY symbol
+"""
+RSI_EXTREMES_SQL = """
+SELECT symbol, timestamp, RELATIVE_STRENGTH_INDICATOR FROM metric_history
+WHERE RELATIVE_STRENGTH_INDICATOR < 30 OR RELATIVE_STRENGTH_INDICATOR > 70
+"""
+SIGNALS_SQL = """
+SELECT symbol, timestamp,
+       CASE WHEN RELATIVE_STRENGTH_INDICATOR > 70 THEN 1 ELSE 0 END AS OVERVALUED,
+       CASE WHEN RELATIVE_STRENGTH_INDICATOR < 30 THEN 1 ELSE 0 END AS UNDERVALUED
+FROM metric_history
+"""
+UNRELIABLE_RSI_SQL = """
+SELECT symbol, timestamp, CASE WHEN reconstruction_error > 72 THEN 1 ELSE 0 END AS UNRELIABLE_RSI
+FROM recon_history
+"""
+TRAIN_EVAL_SPLIT_SQL = """
+SELECT symbol, timestamp,
+       CASE WHEN timestamp >= TIMESTAMPTZ '2026-11-04 22:00:00+00' THEN 'eval' ELSE 'train' END AS split
+FROM metric_history
+WHERE timestamp >= TIMESTAMPTZ '2026-11-03 22:00:00+00' AND timestamp <= TIMESTAMPTZ '2026-11-05 00:00:00+00'
+"""
+ENOUGH_ROWS_SQL = """
+SELECT symbol, n_train, n_eval, n_train >= 500 AND n_eval >= 100 AS allowed FROM (
+  SELECT symbol,
+    count(*) FILTER (WHERE ext AND timestamp >= TIMESTAMPTZ '2026-11-03 22:00:00+00'
+                     AND timestamp < TIMESTAMPTZ '2026-11-04 22:00:00+00') AS n_train,
+    count(*) FILTER (WHERE ext AND timestamp >= TIMESTAMPTZ '2026-11-04 22:00:00+00'
+                     AND timestamp <= TIMESTAMPTZ '2026-11-05 00:00:00+00') AS n_eval
+  FROM (SELECT symbol, timestamp, coalesce(RELATIVE_STRENGTH_INDICATOR < 30 OR RELATIVE_STRENGTH_INDICATOR > 70, false) AS ext
+        FROM metric_history)
+  GROUP BY symbol)
+"""
+LATEST_PRICE_SQL = """
+SELECT p.timestamp, p.symbol, p.value FROM price_history p
+JOIN (SELECT symbol, max(timestamp) AS t FROM price_history GROUP BY symbol) m
+  ON p.symbol = m.symbol AND p.timestamp = m.t
+"""
+FIRST_HOURS_SQL = """
+SELECT p.symbol, p.timestamp, p.value FROM price_history p
+JOIN (SELECT symbol, min(timestamp) AS t FROM price_history GROUP BY symbol) m ON p.symbol = m.symbol
+WHERE p.timestamp < m.t + INTERVAL 1 HOUR
+"""
+SERIES_RANGE_SQL = """
+SELECT timestamp, SIMPLE_MOVING_AVERAGE FROM metric_history
+WHERE symbol = 'EURUSD' AND timestamp BETWEEN TIMESTAMPTZ '2026-11-03 00:00:00+00' AND TIMESTAMPTZ '2026-11-03 06:00:00+00'
+ORDER BY timestamp
+"""
+
 
 def _t(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     use_utc(spark)
