@@ -56,7 +56,9 @@ def _bin_edges(stats: DataFrame, n_bins: Column) -> DataFrame:
 
 
 def _left(i: Column) -> Column:
-    return F.col("_lo") + i * (F.col("_hi") - F.col("_lo")) / F.col("_nb")
+    """Edge i: lo + i * width, the last edge exactly hi."""
+    width = (F.col("_hi") - F.col("_lo")) / F.col("_nb")
+    return F.when(i >= F.col("_nb"), F.col("_hi")).otherwise(F.col("_lo") + i * width)
 
 
 def _bin_index(x: Column) -> Column:
