@@ -86,3 +86,25 @@ def test_ceil_ratio_9(spark, num, den, expect):
     got = spark.range(1).select(ceil_ratio_9(F.lit(num), F.lit(den)).alias("r")).collect()[0]["r"]
     assert got == exact
     assert got == pytest.approx(expect, abs=2e-9)
+
+
+def test_point_messages_round_trip(spark):
+    from ticksmith.sources.point_messages import decode_points, encode_points
+
+    rows = [
+        (1, "A", "a", TS, d(double_val=1.5), False, {"feed": "x"}),
+        (2, "A", "a", dt.datetime(3000, 1, 1, tzinfo=dt.timezone.utc), d(int_val=-3), True, {}),
+        (3, None, "a", TS, d(num_as_string="1.25"), False, {}),
+        (4, "B", "b", None, d(), False, {}),
+    ]
+    src = raw(spark, rows)
+    msgs = encode_points(src)
+    # made-up corrupt bytes that must be skipped
+    bad = spark.createDataFrame([(99, bytearray(b"\x0a\x05ab"))], "seq long, payload binary")
+    points, rejects = decode_points(msgs.unionByName(bad))
+    got = {r["seq"]: r for r in points.collect()}
+    assert sorted(got) == [1, 2, 3, 4] and [r["seq"] for r in rejects.collect()] == [99]
+    assert got[1]["data"]["double_val"] == 1.5 and got[1]["metadata"] == {"feed": "x"}
+    assert got[2]["data"]["int_val"] == -3 and got[2]["is_gap_fill"] and got[2]["ts"].year == 3000
+    assert got[3]["major_key"] == "" and got[3]["data"]["num_as_string"] == "1.25"
+    assert got[4]["ts"] is None and all(v is None for v in got[4]["data"].asDict().values())
