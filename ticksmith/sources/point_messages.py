@@ -87,10 +87,11 @@ def encode_points(points: DataFrame, id_col: str = "seq") -> DataFrame:
                     ms = int(rec.ts_ms)
                     m.timestamp.seconds, m.timestamp.nanos = ms // 1000, (ms % 1000) * 1_000_000
                 data = rec.data or {}
-                for name, _, _ in DATA_FIELDS:
+                for name, _, kind in DATA_FIELDS:
                     v = data.get(name)
                     if v is not None and not (isinstance(v, float) and pd.isna(v)):
-                        setattr(m.data, name, v)
+                        # pandas may widen integer slots to floats
+                        setattr(m.data, name, int(v) if kind.startswith("INT") else v)
                 meta = rec.metadata
                 pairs = meta.items() if isinstance(meta, dict) else (meta if meta is not None else [])
                 for k, v in pairs:
@@ -152,3 +153,19 @@ def decode_points(messages: DataFrame, payload: str = "payload", id_col: str = "
     )
     rejects = decoded.filter(~F.col("ok")).select(id_col).join(messages.select(id_col, payload), id_col)
     return points, rejects
+
+
+def _ship_with_tasks() -> None:
+    """Pickle this module's functions by value, so executors need no
+    installed copy of this package to run the codec."""
+    import sys
+
+    try:
+        from pyspark import cloudpickle
+
+        cloudpickle.register_pickle_by_value(sys.modules[__name__])
+    except (ImportError, AttributeError):
+        pass
+
+
+_ship_with_tasks()
