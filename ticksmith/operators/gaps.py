@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from ticksmith.functions.names import BAR_COLUMNS, KEY
 from ticksmith.functions.timeutil import bucket_end, bucket_of, bucket_start, to_millis
+from ticksmith.session import materialize
 
 # Buckets per time chunk when looking for the next real bucket of a series.
 CHUNK_BUCKETS = 1 << 16
@@ -140,6 +141,8 @@ def fill_points(
         .groupBy(*keys, "_k")
         .agg(F.max_by(F.struct("value", "metadata"), ordering).alias("_latest"))
     )
+    # the summary feeds both sides of the chunk lookup
+    summary = materialize(summary)
     fills = _fill_rows(summary, keys, step_ms, ttl, stop)
     zero = exclusion_predicate(exclusions) if hold else F.lit(True)
     fill_value = F.when(zero, F.lit(0.0)).otherwise(F.col("_latest.value"))

@@ -12,6 +12,7 @@ from ticksmith.functions.timeutil import steps, to_millis
 from ticksmith.operators.bars import bars
 from ticksmith.operators.gaps import fill_bars
 from ticksmith.operators.indicators import CustomIndicator, trailing_indicators
+from ticksmith.session import materialize
 from ticksmith.sources.points import numeric_points, split_valid
 
 
@@ -41,6 +42,8 @@ def metrics_from_numeric(
     b = bars(points, step_ms, order=order, extra=bar_extra)
     extra_names = [c for c in b.columns if c not in METRIC_COLUMNS]
     if fill:
+        # the bars feed the fill summary, its chunk lookup and the union
+        b = materialize(b)
         filled = fill_bars(b.drop(*extra_names), step_ms, ttl=ttl, stop=stop, hold=hold, exclusions=exclusions)
         if extra_names:
             filled = filled.join(b.select(*KEY, "window_start", *extra_names), KEY + ["window_start"], "left")
