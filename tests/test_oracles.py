@@ -15,7 +15,7 @@ JOBS = {
     "unreliable_rsi": stored_jobs.unreliable_rsi, "train_eval_split": stored_jobs.train_eval_split,
     "enough_rows": stored_jobs.enough_rows, "latest_price": stored_jobs.latest_price,
     "first_hours": stored_jobs.first_hours, "series_range": stored_jobs.series_range,
-    "select_series": point_jobs.select_series,
+    "select_series": point_jobs.select_series, "bars": point_jobs.bars,
 }
 
 
@@ -25,7 +25,7 @@ def _norm(v):
             v = v.replace(tzinfo=dt.timezone.utc)
         return round(v.timestamp() * 1000)
     if isinstance(v, float):
-        return None if math.isnan(v) else round(v, 9)
+        return None if math.isnan(v) else float(f"{v:.12g}")
     return v
 
 

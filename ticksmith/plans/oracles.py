@@ -14,4 +14,5 @@ ORACLES: dict[str, str] = {
     "first_hours": stored_jobs.FIRST_HOURS_SQL,
     "series_range": stored_jobs.SERIES_RANGE_SQL,
     "select_series": point_jobs.SELECT_SERIES_SQL,
+    "bars": point_jobs.BARS_SQL,
 }

@@ -18,6 +18,31 @@ from ticksmith.sources.tables import load
 
 BOUNDS = ["window_start", "window_end"]
 
+# DuckDB SQL stating the 1 s bars of the valid, numerically typed points.
+BARS_SQL = r"""
+WITH typed AS (
+  SELECT seq, major_key, minor_key, ts, is_gap_fill,
+         coalesce(data.double_val, CAST(data.float_val AS DOUBLE), CAST(data.int_val AS DOUBLE),
+                  CAST(data.long_val AS DOUBLE),
+                  CASE WHEN regexp_matches(data.num_as_string, '^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)$')
+                       THEN TRY_CAST(data.num_as_string AS DOUBLE) END) AS value,
+         (data.double_val IS NOT NULL)::INT + (data.float_val IS NOT NULL)::INT + (data.int_val IS NOT NULL)::INT
+         + (data.long_val IS NOT NULL)::INT + (data.categorical_val IS NOT NULL)::INT
+         + (data.num_as_string IS NOT NULL)::INT AS n_set
+  FROM points
+), valid AS (
+  SELECT *, floor(epoch_ms(ts) / 1000)::BIGINT AS k FROM typed
+  WHERE n_set = 1 AND major_key IS NOT NULL AND minor_key IS NOT NULL AND ts IS NOT NULL AND value IS NOT NULL
+)
+SELECT major_key, minor_key, make_timestamp(k * 1000000) AS window_start,
+       make_timestamp((k + 1) * 1000000) AS window_end,
+       bool_or(is_gap_fill) AND count(*) = 1 AS has_gap_fill, bool_and(is_gap_fill) AS is_all_gap_fill,
+       arg_min(value, (ts, seq)) AS "FIRST", arg_max(value, (ts, seq)) AS "LAST",
+       min(value) AS "MIN", max(value) AS "MAX", sum(value) AS "SUM", count(*) AS DATA_POINT_COUNT,
+       epoch_ms(min(ts)) AS FIRST_TIMESTAMP, epoch_ms(max(ts)) AS LAST_TIMESTAMP
+FROM valid GROUP BY major_key, minor_key, k
+"""
+
 # DuckDB SQL stating the result of series selection over the points table.
 SELECT_SERIES_SQL = """
 SELECT seq, major_key, minor_key, ts FROM points
