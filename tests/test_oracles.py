@@ -16,10 +16,15 @@ JOBS = {
     "enough_rows": stored_jobs.enough_rows, "latest_price": stored_jobs.latest_price,
     "first_hours": stored_jobs.first_hours, "series_range": stored_jobs.series_range,
     "select_series": point_jobs.select_series, "bars": point_jobs.bars,
+    "fill_gaps_ttl": point_jobs.fill_gaps_ttl,
 }
 
 
 def _norm(v):
+    if isinstance(v, dict):
+        if set(v) == {"key", "value"} and isinstance(v.get("key"), list):
+            v = dict(zip(v["key"], v["value"]))
+        return tuple(sorted(v.items()))
     if isinstance(v, dt.datetime):
         if v.tzinfo is None:
             v = v.replace(tzinfo=dt.timezone.utc)

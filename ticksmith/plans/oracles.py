@@ -15,4 +15,5 @@ ORACLES: dict[str, str] = {
     "series_range": stored_jobs.SERIES_RANGE_SQL,
     "select_series": point_jobs.SELECT_SERIES_SQL,
     "bars": point_jobs.BARS_SQL,
+    "fill_gaps_ttl": point_jobs.FILL_GAPS_TTL_SQL,
 }

@@ -43,6 +43,35 @@ SELECT major_key, minor_key, make_timestamp(k * 1000000) AS window_start,
 FROM valid GROUP BY major_key, minor_key, k
 """
 
+# DuckDB SQL stating the TTL hold-fill (1 s buckets, 60 s) of the valid points.
+FILL_GAPS_TTL_SQL = r"""
+WITH typed AS (
+  SELECT seq, major_key, minor_key, ts, is_gap_fill, metadata,
+         coalesce(data.double_val, CAST(data.float_val AS DOUBLE), CAST(data.int_val AS DOUBLE),
+                  CAST(data.long_val AS DOUBLE),
+                  CASE WHEN regexp_matches(data.num_as_string, '^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)$')
+                       THEN TRY_CAST(data.num_as_string AS DOUBLE) END) AS value,
+         (data.double_val IS NOT NULL)::INT + (data.float_val IS NOT NULL)::INT + (data.int_val IS NOT NULL)::INT
+         + (data.long_val IS NOT NULL)::INT + (data.categorical_val IS NOT NULL)::INT
+         + (data.num_as_string IS NOT NULL)::INT AS n_set
+  FROM points
+), valid AS (
+  SELECT *, floor(epoch_ms(ts) / 1000)::BIGINT AS k FROM typed
+  WHERE n_set = 1 AND major_key IS NOT NULL AND minor_key IS NOT NULL AND ts IS NOT NULL AND value IS NOT NULL
+), buckets AS (
+  SELECT major_key, minor_key, k, arg_max(value, (ts, seq)) AS v, arg_max(metadata, (ts, seq)) AS meta
+  FROM valid GROUP BY major_key, minor_key, k
+), ranged AS (
+  SELECT *, least(coalesce(lead(k) OVER (PARTITION BY major_key, minor_key ORDER BY k) - 1, k + 60), k + 60) AS hi
+  FROM buckets
+), fills AS (
+  SELECT major_key, minor_key, unnest(generate_series(k + 1, hi)) AS fk, v, meta FROM ranged WHERE hi >= k + 1
+)
+SELECT seq, major_key, minor_key, ts, value, is_gap_fill, metadata FROM valid
+UNION ALL
+SELECT NULL, major_key, minor_key, make_timestamp(((fk + 1) * 1000 - 1) * 1000), v, true, meta FROM fills
+"""
+
 # DuckDB SQL stating the result of series selection over the points table.
 SELECT_SERIES_SQL = """
 SELECT seq, major_key, minor_key, ts FROM points
