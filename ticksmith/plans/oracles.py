@@ -3,6 +3,7 @@
 from ticksmith.plans import point_jobs, stored_jobs
 
 ORACLES: dict[str, str] = {
+    "overbought_oversold_hours": stored_jobs.OVERBOUGHT_OVERSOLD_HOURS_SQL,
     "list_symbols": stored_jobs.LIST_SYMBOLS_SQL,
     "coverage": stored_jobs.COVERAGE_SQL,
     "rsi_extremes": stored_jobs.RSI_EXTREMES_SQL,

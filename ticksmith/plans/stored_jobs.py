@@ -13,6 +13,46 @@ from ticksmith.sources.tables import load
 
 AS_OF = "2026-11-05T00:00:00Z"
 
+# DuckDB SQL stating the hourly overbought/oversold report: hourly bars of the
+# distinct non-null prices, hold-filled for 3 h, 6 h trailing SMA and RSI.
+OVERBOUGHT_OVERSOLD_HOURS_SQL = r"""
+WITH p AS (SELECT DISTINCT symbol, timestamp, value FROM price_history WHERE value IS NOT NULL),
+real AS (
+  SELECT symbol, floor(epoch_ms(timestamp) / 3600000)::BIGINT AS k,
+         arg_max(value, (timestamp, value)) AS last, sum(value) AS s, count(*) AS c
+  FROM p GROUP BY symbol, k
+), ranged AS (
+  SELECT *, least(coalesce(lead(k) OVER (PARTITION BY symbol ORDER BY k) - 1, k + 3), k + 3) AS hi FROM real
+), fills AS (
+  SELECT symbol, unnest(generate_series(k + 1, hi)) AS k, last, last AS s, 1 AS c, true AS filled
+  FROM ranged WHERE hi >= k + 1
+), b AS (
+  SELECT symbol, k, last, s, c, false AS filled FROM real UNION ALL SELECT * FROM fills
+), d AS (
+  -- each move is kept at the earlier of its two bars
+  SELECT *, lead(last) OVER (PARTITION BY symbol ORDER BY k) - last AS mv FROM b
+), fr AS (
+  SELECT symbol, k, filled,
+    sum(s) OVER w / sum(c) OVER w AS sma,
+    count(*) OVER w AS n,
+    count(CASE WHEN mv > 0 THEN 1 END) OVER inner_w AS n_up,
+    count(CASE WHEN mv < 0 THEN 1 END) OVER inner_w AS n_down,
+    sum(CASE WHEN mv > 0 THEN mv END) OVER inner_w AS up,
+    sum(CASE WHEN mv < 0 THEN mv END) OVER inner_w AS down
+  FROM d
+  WINDOW w AS (PARTITION BY symbol ORDER BY k RANGE BETWEEN 5 PRECEDING AND CURRENT ROW),
+         inner_w AS (PARTITION BY symbol ORDER BY k RANGE BETWEEN 5 PRECEDING AND 1 PRECEDING)
+)
+SELECT symbol, make_timestamp(k * 3600000000) AS window_start, filled AS is_gap_fill, sma AS SIMPLE_MOVING_AVERAGE,
+       rsi AS RELATIVE_STRENGTH_INDICATOR,
+       CASE WHEN rsi > 70 THEN 1 ELSE 0 END AS OVERVALUED, CASE WHEN rsi < 30 THEN 1 ELSE 0 END AS UNDERVALUED
+FROM (
+  SELECT *, CASE WHEN coalesce(n_up, 0) = 0 THEN 0.0 WHEN coalesce(n_down, 0) = 0 THEN 100.0
+                 ELSE 100 - 100 / (1 + (up / n) / (abs(down) / n)) END AS rsi
+  FROM fr
+)
+"""
+
 # DuckDB SQL stating the results of the plain relational queries below, over
 # the stored tables registered as views under their own names.
 LIST_SYMBOLS_SQL = "SELECT DISTINCT symbol FROM metric_history"
