@@ -82,3 +82,15 @@ def test_complete_sequences_need_every_step(spark):
     m = metrics_from_numeric(numeric_points(spark, rows), step=5, span=15, fill=False)
     snap = sq.metric_snapshots(m, 5000, 15_000).orderBy("window_start").collect()
     assert [int(r["window_start"].timestamp() - T0.timestamp()) for r in snap] == [0, 20]
+
+
+def test_bar_json_records(spark):
+    import json
+
+    pts = numeric_points(spark, [("A", "a", 0, 1), ("A", "a", 1, 3)])
+    m = metrics_from_numeric(pts, step=5, span=10, fill=False)
+    rec = json.loads(records.bars_json(m).collect()[0]["json"])
+    assert rec["key"] == {"major_key": "A", "minor_key": "a"}
+    assert rec["lower_window_boundary"] == ms(0) and rec["upper_window_boundary"] == ms(5)
+    assert rec["data"]["LAST"] == 3.0 and rec["data"]["DATA_POINT_COUNT"] == 2.0
+    assert None not in rec["data"].values()

@@ -264,3 +264,16 @@ def quarantined_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Points that fail validation, with their reason."""
     _, bad = pts.split_valid(_points(spark, data_dir))
     return bad
+
+
+def export_nested_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid points in the nested export shape, with each point as JSON."""
+    return pts.nested_records(_points(spark, data_dir))
+
+
+def bar_records_json(spark: SparkSession, data_dir: str, step=5, span=60) -> DataFrame:
+    """Metric rows of 5 s bars (60 s frames, no fill) as nested JSON records."""
+    from ticksmith.operators.records import bars_json
+
+    metrics, _ = compute_metrics_op(_points(spark, data_dir), step=step, span=span, fill=False)
+    return bars_json(metrics)
