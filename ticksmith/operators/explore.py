@@ -25,26 +25,62 @@ def coverage(prices: DataFrame, key: str = "symbol", ts: str = "timestamp") -> D
     )
 
 
-def describe(df: DataFrame, columns: Sequence[str], key: str = "symbol") -> DataFrame:
+def describe(df: DataFrame, columns: Sequence[str], key: str = "symbol",
+             quantiles: Sequence[float] = (0.25, 0.5, 0.75)) -> DataFrame:
     """count, mean, sample deviation, min, quartiles (linear between order
-    statistics) and max of each column per key.  Columns are unpivoted first,
-    so every (key, column) pair is its own group."""
+    statistics at position q * (count - 1)) and max of each column per key.
+
+    Columns are unpivoted first, so every (key, column) pair is its own
+    group.  Quartiles are exact without gathering a group in one task:
+    values are range-partitioned (a hot group spans several partitions),
+    each partition's rows are ranked locally, and per-partition counts give
+    each partition's offset within its group.
+    """
+    from pyspark.sql import Window
+
+    from ticksmith.session import materialize
+
     long = df.select(key, *[F.col(c).cast("double").alias(c) for c in columns]).unpivot(
         [key], list(columns), "metric", "value"
     )
-    q = F.percentile("value", [0.25, 0.5, 0.75])
-    return long.groupBy(key, "metric").agg(
+    stats = long.groupBy(key, "metric").agg(
         F.count("value").alias("count"),
         F.avg("value").alias("mean"),
         F.stddev_samp("value").alias("std"),
         F.min("value").alias("min"),
-        q.alias("_q"),
         F.max("value").alias("max"),
-    ).select(
-        key, "metric", "count", "mean", "std", "min",
-        F.col("_q")[0].alias("p25"), F.col("_q")[1].alias("p50"), F.col("_q")[2].alias("p75"),
-        "max",
     )
+    vals = long.filter(F.col("value").isNotNull())
+    parts = vals.sparkSession.conf.get("spark.sql.shuffle.partitions")
+    placed = materialize(
+        vals.repartitionByRange(int(parts), key, "metric", "value").withColumn("_pid", F.spark_partition_id())
+    )
+    group = [key, "metric"]
+    per = placed.groupBy("_pid", *group).agg(F.count(F.lit(1)).alias("_c"))
+    before = Window.partitionBy(*group).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    per = per.withColumn("_off", F.coalesce(F.sum("_c").over(before), F.lit(0)))
+    local = Window.partitionBy("_pid", *group).orderBy("value")
+    ranked = placed.join(per.select("_pid", *group, "_off"), ["_pid", *group]).withColumn(
+        "_rank", F.row_number().over(local) - 1 + F.col("_off")
+    )
+    targets = stats.filter(F.col("count") > 0).select(
+        *group, "count", F.explode(F.array(*[F.lit(q) for q in quantiles])).alias("_q")
+    ).withColumn("_pos", F.col("_q") * (F.col("count") - 1))
+    ends = targets.select(
+        *group, "_q", "_pos", F.explode(F.array_distinct(F.array(F.floor("_pos"), F.ceil("_pos")))).alias("_rank")
+    )
+    picked = ends.join(ranked.select(*group, "_rank", "value"), [*group, "_rank"])
+    lo_hi = picked.groupBy(*group, "_q", "_pos").agg(
+        F.min_by("value", "_rank").alias("_lo"), F.max_by("value", "_rank").alias("_hi")
+    )
+    qv = lo_hi.select(
+        *group, "_q",
+        (F.col("_lo") + (F.col("_pos") - F.floor("_pos")) * (F.col("_hi") - F.col("_lo"))).alias("_v"),
+    )
+    names = {0.25: "p25", 0.5: "p50", 0.75: "p75"}
+    wide = qv.groupBy(*group).agg(*[F.max(F.when(F.col("_q") == q, F.col("_v"))).alias(names[q]) for q in quantiles])
+    out = stats.join(wide, group, "left")
+    return out.select(key, "metric", "count", "mean", "std", "min", "p25", "p50", "p75", "max")
 
 
 def _bin_edges(stats: DataFrame, n_bins: Column) -> DataFrame:
