@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 # Cells in each of a table's three rows: the fingerprint's, then those tried
 # when the difference is too large for it.
-WIDTHS = (16, 64, 256, 1024, 4096)
+WIDTHS = (32, 512, 8192)
 ROUNDS = 12
 CHECK_BITS = 24
 CHECK = (1 << CHECK_BITS) - 1
@@ -49,24 +49,36 @@ def _fold(values: Column) -> Column:
     return F.aggregate(values, F.lit(0).cast("long"), lambda a, b: a.bitwiseXOR(b))
 
 
-def _cell(value: Column, row: int, width: int) -> Column:
-    """The cell of a digest in one of the three rows."""
-    return F.shiftright(value, ROW_BITS[row]).bitwiseAND(F.lit(width - 1))
-
-
 def _let(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use`` of a value that is computed once."""
     return F.element_at(F.transform(F.array(value), use), 1)
 
 
+def _row(values: Column, bits: int, start: int) -> Column:
+    """One row of a table of 2 ** ``bits`` cells.  The bits of a digest from
+    ``start`` on name its cell; the digests are dealt out by three bits at a
+    time, so each is looked at a few times and not once for every cell."""
+    digit = min(3, bits)
+    below = bits - digit
+
+    def part(number: Column) -> Column:
+        return F.filter(
+            values, lambda v: F.shiftright(v, start + below).bitwiseAND(F.lit((1 << digit) - 1)) == number
+        )
+
+    numbers = F.array(*(F.lit(n).cast("long") for n in range(1 << digit)))
+    if not below:
+        return F.transform(numbers, lambda n: _fold(part(n)))
+    return F.flatten(F.transform(numbers, lambda n: _let(part(n), lambda some: _row(some, below, start))))
+
+
 def table(values: Column, width: int) -> list[Column]:
     """The three rows of the lookup table of some digests."""
-    cells = F.sequence(F.lit(0).cast("long"), F.lit(width - 1).cast("long"))
+    return [_row(values, width.bit_length() - 1, start) for start in ROW_BITS]
 
-    def row(r: int) -> Column:
-        return F.transform(cells, lambda c: _fold(F.filter(values, lambda v: _cell(v, r, width) == c)))
 
-    return [row(r) for r in range(3)]
+def _xor(a: Column, b: Column) -> Column:
+    return F.zip_with(a, b, lambda x, y: x.bitwiseXOR(y))
 
 
 def _alone(cell: Column) -> Column:
@@ -81,22 +93,20 @@ def peel(rows: list[Column], width: int) -> Column:
     def cells(state: Column) -> Column:
         return F.concat(state["r0"], state["r1"], state["r2"])
 
-    def cleared(state: Column, seen: Column, r: int) -> Column:
-        return F.transform(
-            state[f"r{r}"],
-            lambda cell, at: cell.bitwiseXOR(_fold(F.filter(seen, lambda v: _cell(v, r, width) == at))),
-        )
+    def state_of(rows: list[Column], found: Column, more: Column) -> Column:
+        return F.struct(*(x.alias(f"r{r}") for r, x in enumerate(rows)), found.alias("found"), more.alias("more"))
 
-    def without(state: Column, seen: Column) -> Column:
-        rows = (cleared(state, seen, r).alias(f"r{r}") for r in range(3))
-        return F.struct(*rows, F.concat(state["found"], seen).alias("found"))
+    def open_cells(state: Column) -> Column:
+        def without(seen: Column) -> Column:
+            rows = [_xor(state[f"r{r}"], taken) for r, taken in enumerate(table(seen, width))]
+            return state_of(rows, F.concat(state["found"], seen), F.size(seen) > 0)
 
-    def once(state: Column, _: Column) -> Column:
-        seen = F.array_distinct(F.filter(cells(state), _alone))
-        return _let(seen, lambda s: F.when(F.size(s) == 0, state).otherwise(without(state, s)))
+        return _let(F.array_distinct(F.filter(cells(state), _alone)), without)
 
-    start = F.struct(*(x.alias(f"r{r}") for r, x in enumerate(rows)), F.array().cast("array<bigint>").alias("found"))
-    end = F.aggregate(F.sequence(F.lit(1), F.lit(ROUNDS)), start, once)
+    start = state_of(rows, F.array().cast("array<bigint>"), F.lit(True))
+    end = F.aggregate(
+        F.sequence(F.lit(1), F.lit(ROUNDS)), start, lambda s, _: F.when(s["more"], open_cells(s)).otherwise(s)
+    )
     return _let(end, lambda state: F.when(F.forall(cells(state), lambda c: c == 0), state["found"]))
 
 
@@ -108,8 +118,7 @@ def differing(a: Column, b: Column) -> Column:
     """
 
     def attempt(width: int) -> Column:
-        rows = zip(table(a, width), table(b, width), strict=True)
-        return peel([F.zip_with(x, y, lambda p, q: p.bitwiseXOR(q)) for x, y in rows], width)
+        return peel([_xor(x, y) for x, y in zip(table(a, width), table(b, width), strict=True)], width)
 
     return F.coalesce(*map(attempt, WIDTHS), F.concat(F.array_except(a, b), F.array_except(b, a)))
 

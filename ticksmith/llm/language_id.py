@@ -10,7 +10,7 @@ as ambiguous.
 from __future__ import annotations
 
 import itertools
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -135,14 +135,15 @@ def decode(margins: np.ndarray, model: Model) -> tuple[np.ndarray, np.ndarray]:
     return best, likely[np.arange(len(best)), best] / likely.sum(axis=1)
 
 
-def predict(docs: DataFrame, model: Model) -> DataFrame:
-    """Language of every text: doc_id, lang_pred, score, ambiguous.
+def predict(docs: DataFrame, model: Model, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
+    """Language of every text: the columns to ``keep``, lang_pred, score, ambiguous.
 
-    ``docs`` needs ``doc_id`` and ``text``; other columns are ignored.  A text
+    ``docs`` needs ``text`` and those columns; others are ignored.  A text
     that is null or has no letter is ``und`` with score 0, as is every text if
     the model knows no language.
     """
-    kind = docs.schema["doc_id"].dataType.simpleString()
+    kept = [docs.schema[c] for c in keep if c not in ("lang_pred", "score", "ambiguous")]
+    names = [f.name for f in kept]
     shared = docs.sparkSession.sparkContext.broadcast(model)  # of fixed size for each bit
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -154,22 +155,23 @@ def predict(docs: DataFrame, model: Model) -> DataFrame:
                 worded = np.array([bool(t and LETTER.search(t)) for t in texts.to_pylist()])
                 if known.languages:
                     best, share = decode(features(texts) @ known.weights + known.bias, known)
-                    names = np.where(worded, np.array(known.languages, dtype=object)[best], UNDETERMINED)
+                    langs = np.where(worded, np.array(known.languages, dtype=object)[best], UNDETERMINED)
                     scores = np.where(worded, share, 0.0)
                 else:
-                    names, scores = np.full(len(texts), UNDETERMINED, dtype=object), np.zeros(len(texts))
+                    langs, scores = np.full(len(texts), UNDETERMINED, dtype=object), np.zeros(len(texts))
                 yield pa.RecordBatch.from_arrays(
                     [
-                        part.column("doc_id"),
-                        pa.array(names.tolist(), pa.string()),
+                        *(part.column(n) for n in names),
+                        pa.array(langs.tolist(), pa.string()),
                         pa.array(scores, pa.float64()),
-                        pa.array((scores < SURE) & (names != UNDETERMINED)),
+                        pa.array((scores < SURE) & (langs != UNDETERMINED)),
                     ],
-                    ["doc_id", "lang_pred", "score", "ambiguous"],
+                    [*names, "lang_pred", "score", "ambiguous"],
                 )
 
-    return docs.select("doc_id", "text").mapInArrow(
-        run, f"doc_id {kind}, lang_pred string, score double, ambiguous boolean"
+    schema = "".join(f"`{f.name}` {f.dataType.simpleString()}, " for f in kept)
+    return docs.select("text", *[n for n in names if n != "text"]).mapInArrow(
+        run, f"{schema}lang_pred string, score double, ambiguous boolean"
     )
 
 

@@ -166,9 +166,14 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     return places.mapInArrow(place, f"{schema}, sequence_id long, offset long")
 
 
+def pack_texts(docs: DataFrame, tokenizers: str) -> DataFrame:
+    """Tokenize and pack documents: each piece's doc_id, piece, start, length,
+    ids_crc32, sequence_id and offset."""
+    pieces = token_pieces(docs, tokenizers)
+    return pack(materialize(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))))
+
+
 def pack_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document in training sequences of at most 1,024 tokens, with a
     checksum of each piece's ids."""
-    pieces = token_pieces(load(spark, data_dir, "documents"), os.environ["TOKENIZER_DIR"])
-    summed = pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
-    return pack(materialize(summed))
+    return pack_texts(load(spark, data_dir, "documents"), os.environ["TOKENIZER_DIR"])
