@@ -49,8 +49,8 @@ def codewords(languages: int) -> np.ndarray:
     best of some random codes.
     """
     if languages <= 7:
-        splits = itertools.product((1, -1), repeat=max(0, languages - 1))
-        return np.array([(1, *s) for s in splits if -1 in s], dtype=np.float32).reshape(-1, languages).T
+        splits = [(1, *s) for s in itertools.product((1, -1), repeat=max(0, languages - 1)) if -1 in s]
+        return np.array(splits, dtype=np.float32).reshape(len(splits), languages).T
     bits = 10 * int(np.ceil(np.log2(languages)))
     random = np.random.default_rng(0)
     tries = (random.choice(np.float32([-1, 1]), (languages, bits)) for _ in range(100))

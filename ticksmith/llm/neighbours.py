@@ -85,6 +85,8 @@ def nearest_in_block(rows: pa.Table, queries: pa.Table, nearest: int = NEAREST)
     least = max(SHARE * len(ids), 20 * nearest)
     for q, near in enumerate(Forest(unit).candidates(sought, min(least, len(ids)))):
         near = near[ids[near] != query_ids[q]]
+        if len(near) < nearest:  # the trees agree on too few
+            near = np.flatnonzero(ids != query_ids[q])
         rough = unit[near] @ sought[q]
         if len(near) > nearest:
             near = near[rough >= np.partition(rough, -nearest)[-nearest] - 1e-9]

@@ -123,7 +123,10 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
 
 
 class FMIndex:
-    """Counts where a pattern of up to ``depth`` bytes occurs in a text."""
+    """Counts where a pattern of up to ``depth`` bytes occurs in a text.
+
+    The text has to end in a zero, and patterns hold none.
+    """
 
     def __init__(self, text: np.ndarray, depth: int):
         padded = np.r_[text, np.zeros(depth + 8, np.uint8)]
