@@ -34,8 +34,12 @@ NAMES = [
 
 
 def _exact_ceil_ratio(num: float, den: float) -> float:
-    r = (Decimal(repr(num)) / Decimal(repr(den))).quantize(Decimal("1e-9"), rounding=ROUND_CEILING)
-    return float(r)
+    if not (math.isfinite(num) and math.isfinite(den)):
+        return math.nan
+    ratio = Decimal(repr(num)) / Decimal(repr(den))
+    if abs(ratio) < 10**15:  # beyond, a double has no ninth decimal
+        ratio = ratio.quantize(Decimal("1e-9"), rounding=ROUND_CEILING)
+    return float(ratio)
 
 
 def log_returns(last: np.ndarray, prev: np.ndarray, ok: np.ndarray) -> np.ndarray:

@@ -76,8 +76,3 @@ def latest_per_bucket(
         F.col("_p.ts").alias("ts"),
         F.col("_p.value").alias("value"),
     )
-
-
-def bar_index(bars_df: DataFrame, step_ms: int) -> Column:
-    """Bucket index of a bar from its start."""
-    return F.floor(F.unix_millis(F.col("window_start")) / F.lit(step_ms)).cast("long")

@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ticksmith.operators.joins import small_side
 from ticksmith.operators.neighbors import with_previous
 
 # Time chunk, in ms, used to find the previous tick of a series.
@@ -121,7 +122,7 @@ def histogram(
         F.avg("_x").alias("_mean"), F.stddev_samp("_x").alias("_std"),
     )
     nb = F.lit(n_bins) if isinstance(n_bins, int) else n_bins
-    stats = _bin_edges(stats, nb)
+    stats = small_side(_bin_edges(stats, nb))
     edge_cols = [key, "_lo", "_hi", "_nb"]
     counts = (
         v.join(stats.select(*edge_cols), key)

@@ -51,10 +51,6 @@ def home_only(df: DataFrame) -> DataFrame:
     return df.filter(F.col("_home")).drop("_home", "_part")
 
 
-def frame_count(col: Column, spec: WindowSpec) -> Column:
-    return F.count(col).over(spec)
-
-
 def trailing(
     df: DataFrame,
     keys: Sequence[str],

@@ -94,7 +94,7 @@ def _explode_runs(df: DataFrame, keys: Sequence[str], spread: bool) -> DataFrame
     n_seg = F.floor((F.col("_hi") - F.col("_lo")) / seg)
     segs = df.withColumn("_seg", F.explode(F.sequence(F.lit(0).cast("long"), n_seg.cast("long"))))
     if spread:
-        segs = segs.repartition(*keys, "_seg")
+        segs = segs.repartition(*keys, "_k", "_seg")
     seg_lo = F.col("_lo") + F.col("_seg") * seg
     seg_hi = F.least(F.col("_hi"), seg_lo + seg - 1)
     return segs.withColumn("_fk", F.explode(F.sequence(seg_lo, seg_hi))).drop(

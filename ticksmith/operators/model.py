@@ -21,6 +21,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -323,7 +324,9 @@ def model_table(spark: SparkSession, model: dict, symbol: str, version: int) ->
 def next_version(spark: SparkSession, path: str, symbol: str) -> int:
     try:
         existing = spark.read.parquet(path)
-    except Exception:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return 1
     v = existing.filter(F.col("symbol") == symbol).agg(F.max("version")).collect()[0][0]
     return int(v or 0) + 1

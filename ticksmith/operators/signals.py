@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ticksmith.functions.timeutil import to_millis
+from ticksmith.operators.joins import small_side
 
 RSI = "RELATIVE_STRENGTH_INDICATOR"
 
@@ -109,7 +110,7 @@ def first_hours(prices: DataFrame, hours: float = 1, key: str = "symbol", ts: st
     """Rows before each key's first time plus ``hours``."""
     first = prices.groupBy(key).agg(F.min(ts).alias("_first"))
     cutoff = F.timestamp_millis(F.unix_millis(F.col("_first")) + F.lit(int(hours * 3600_000)))
-    return prices.join(first.select(key, cutoff.alias("_cut")), key).filter(
+    return prices.join(small_side(first.select(key, cutoff.alias("_cut"))), key).filter(
         F.col(ts) < F.col("_cut")
     ).drop("_cut")
 
@@ -162,7 +163,7 @@ def calibrate_threshold(
 def label_anomalies(errors: DataFrame, thresholds: DataFrame, key: str = "symbol",
                     col: str = "reconstruction_error") -> DataFrame:
     """Mark each error as an anomaly when it is at or above its threshold."""
-    return errors.join(thresholds.select(key, "threshold"), key, "left").withColumn(
+    return errors.join(small_side(thresholds.select(key, "threshold")), key, "left").withColumn(
         "is_anomaly", F.coalesce(F.col(col) >= F.col("threshold"), F.lit(False))
     )
 

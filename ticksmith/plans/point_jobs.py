@@ -13,6 +13,7 @@ from ticksmith.operators import gaps
 from ticksmith.operators.indicators import trailing_indicators
 from ticksmith.operators.metrics import compute_metrics as compute_metrics_op
 from ticksmith.session import use_utc
+from ticksmith.sources import point_messages
 from ticksmith.sources import points as pts
 from ticksmith.sources.tables import load
 
@@ -266,6 +267,13 @@ def quarantined_points(spark: SparkSession, data_dir: str) -> DataFrame:
     return bad
 
 
+def decode_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored point messages as points; bytes that don't decode are skipped."""
+    messages = load(use_utc(spark), data_dir, "point_messages")
+    points, _ = point_messages.decode_points(messages, payload="message", id_col="message_no")
+    return points
+
+
 def export_nested_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid points in the nested export shape, with each point as JSON."""
     return pts.nested_records(_points(spark, data_dir))

@@ -14,7 +14,8 @@ def use_utc(spark: SparkSession) -> SparkSession:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder the cluster names in ``spark.checkpoint.dir``.
+    """The shared folder the cluster names in ``spark.checkpoint.dir``, or one
+    in the warehouse where that isn't set.
 
     Jobs that cut lineage, keep streaming checkpoints or write intermediate
     tables put them here, so they survive the loss of any executor.
@@ -22,11 +23,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     root = spark.sparkContext.getCheckpointDir()
     if not root:
         root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a shared folder "
-            "(for example with SparkContext.setCheckpointDir)"
-        )
+    if not root:  # the warehouse is shared as well
+        root = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_work"
     return root.rstrip("/")
 
 
@@ -40,11 +38,9 @@ def materialize(df: DataFrame) -> DataFrame:
 
     Used where one intermediate (bars, bucket summaries) feeds several
     branches of a plan, which would otherwise each recompute it from the raw
-    input.  Without a checkpoint folder the plan is left as it is.
+    input, or whose rows have to stay in the partitions they are in.
     """
     spark = df.sparkSession
-    if spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None):
-        if not spark.sparkContext.getCheckpointDir():
-            spark.sparkContext.setCheckpointDir(spark.conf.get("spark.checkpoint.dir"))
-        return df.checkpoint(eager=True)
-    return df
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(checkpoint_root(spark))
+    return df.checkpoint(eager=True)
