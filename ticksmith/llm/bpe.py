@@ -26,7 +26,7 @@ from tokenizers import Tokenizer
 from ticksmith.llm.batches import text_slices
 from ticksmith.sources.tables import load
 
-WORDS_KEPT = 300_000
+WORDS_KEPT = 500_000
 # Beyond these characters the Unicode tables of Python and of the tokenizers
 # library differ, so the library's own tables decide there.
 BEYOND = regex.compile(r"[^\x00-\u0557]")
