@@ -43,3 +43,25 @@ def test_index_counts_every_pattern():
         for letter in pattern[::-1]:
             low, high = index.extend(np.array([letter]), low, high)
         assert high[0] - low[0] == sum(bytes(text[i : i + length]) == bytes(pattern) for i in range(500))
+
+
+def test_later_stretches_are_settled_and_the_earliest_travels():
+    rng = np.random.default_rng(5)
+    earliest, kept, settled = repeats.Earliest(), {}, {}
+    for _ in range(30):
+        key, doc = rng.integers(0, 40, 25).astype(np.uint64), rng.integers(0, 1000, 25)
+        later = earliest.later(key, doc)
+        for k, d, gone in zip(key.tolist(), doc.tolist(), later.tolist(), strict=True):
+            (settled if gone else kept).setdefault(k, []).append(d)
+    assert all(min(docs) > min(kept[k]) for k, docs in settled.items())
+    assert sum(map(len, kept.values())) < 300  # of 750
+
+
+def test_a_passage_of_many_documents_travels_once():
+    passage = " ".join(f"w{i}" for i in range(50)).encode()
+    texts = [b"x%d " % i + passage for i in range(200)]
+    ids = np.arange(200)[::-1]
+    sent = list(repeats.stretches(texts, ids, np.zeros(200, np.int32), 1, repeats.Earliest()))
+    rows = [np.frombuffer(raw, repeats.STRETCH, int(np.frombuffer(raw, np.int64, 1)[0]), 8) for _, raw, _ in sent if raw]
+    # Only the stretches around a document's own first word are all different.
+    assert sum((r["start"] > 0).sum() for r in rows) < 30

@@ -5,6 +5,10 @@ equal windows of 13 words share their smallest word triple, so that triple says
 which shard a window belongs to, and equal windows always meet.  Windows in a
 row with one triple travel as one stretch of words.
 
+A passage that many documents share makes as many equal stretches.  Of those,
+only the earliest document's can tell another document anything, so each task
+settles the later ones itself and sends on just the earliest.
+
 Each shard keeps the stretches that may repeat in an FM-index: the
 Burrows-Wheeler transform of one byte per word, in a wavelet tree of bits with
 counts.  The documents' windows are then searched backwards, word by word.  A
@@ -32,6 +36,8 @@ SHARD_BYTES = 8_000_000
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
 # One stretch: its document, first word, number of windows, and the triple's place.
 STRETCH = np.dtype([("doc", "<i8"), ("tag", "<i4"), ("start", "<i4"), ("windows", "u1"), ("anchor", "u1")])
+# A run of repeated words.
+RUN = np.dtype([("doc", "<i8"), ("tag", "<i4"), ("start", "<i4"), ("words", "<i4")])
 FOUND = pa.schema([("_id", pa.int64()), ("_tag", pa.int32()), ("start", pa.int32()), ("words", pa.int32())])
 
 
@@ -78,8 +84,38 @@ def sliding_min(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(low[: len(low) - rest], low[rest:]) if rest else low
 
 
-def stretches(texts: list[bytes], ids: np.ndarray, tags: np.ndarray, shards: int) -> Iterator[tuple[int, bytes]]:
-    """The texts' windows for each shard: its number and the packed stretches."""
+class Earliest:
+    """The earliest document of every stretch that a task has seen in several."""
+
+    def __init__(self):
+        self.keys, self.docs = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+
+    def later(self, key: np.ndarray, doc: np.ndarray) -> np.ndarray:
+        """Whether an earlier document is known to have the same stretch."""
+        order = np.lexsort((doc, key))
+        heads = np.flatnonzero(np.r_[True, np.diff(key[order]) != 0])
+        keys, least, most = key[order[heads]], doc[order[heads]], np.maximum.reduceat(doc[order], heads)
+        at = np.searchsorted(self.keys, keys)
+        known = np.r_[self.keys, np.uint64(0)][at] == keys
+        known &= at < len(self.keys)
+        least[known] = np.minimum(least[known], self.docs[at[known]])
+        self.docs[at[known]] = least[known]
+        new = ~known & (most > least)
+        self.keys = np.insert(self.keys, at[new], keys[new])
+        self.docs = np.insert(self.docs, at[new], least[new])
+        later = np.zeros(len(key), bool)
+        later[order] = doc[order] > np.repeat(least, np.diff(heads, append=len(key)))
+        return later
+
+
+def stretches(
+    texts: list[bytes], ids: np.ndarray, tags: np.ndarray, shards: int, earliest: Earliest
+) -> Iterator[tuple[int, bytes | None, bytes | None]]:
+    """The texts' windows for each shard: its number and the packed stretches.
+
+    Stretches that an earlier document is known to have come as packed runs of
+    repeated words instead, with any shard's number.
+    """
     words, counts = word_hashes(texts)
     if len(words) < WINDOW:
         return
@@ -100,10 +136,20 @@ def stretches(texts: list[bytes], ids: np.ndarray, tags: np.ndarray, shards: int
     row["doc"], row["tag"] = ids[doc[first]], tags[doc[first]]
     row["start"] = first - (ends - counts)[doc[first]]
     row["windows"], row["anchor"] = number, anchor[first] - first
+    windows = run_hashes(words, WINDOW)
+    # The first and the last window of a stretch cover all of its words.
+    later = earliest.later(mix(windows[first] * FACTOR + windows[first + number - 1]) + number.astype(np.uint64), row["doc"])
+    if later.any():
+        found = np.empty(later.sum(), RUN)
+        for name in ("doc", "tag", "start"):
+            found[name] = row[name][later]
+        found["words"] = number[later] + WINDOW - 1
+        yield int(mix(windows[:1])[0] % np.uint64(shards)), None, found.tobytes()
+    row, first, number = row[~later], first[~later], number[~later]
     shard = (mix(triples[anchor[first]]) % np.uint64(shards)).astype(np.int64)
     order = np.argsort(shard, kind="stable")
     letters = (words % np.uint64(255) + np.uint64(1)).astype(np.uint8)
-    checks = (run_hashes(words, WINDOW) >> np.uint64(40)).astype("<u4").view(np.uint8).reshape(-1, 4)[:, :3]
+    checks = (windows >> np.uint64(40)).astype("<u4").view(np.uint8).reshape(-1, 4)[:, :3]
     shard, row, first, number = shard[order], row[order], first[order], number[order]
     cuts = np.flatnonzero(np.diff(shard, prepend=-1, append=-1))
     for a, b in zip(cuts, cuts[1:], strict=False):
@@ -113,7 +159,7 @@ def stretches(texts: list[bytes], ids: np.ndarray, tags: np.ndarray, shards: int
             letters[ranges(first[a:b], number[a:b] + WINDOW - 1)].tobytes(),
             checks[ranges(first[a:b], number[a:b])].tobytes(),
         )
-        yield int(shard[a]), b"".join(parts)
+        yield int(shard[a]), b"".join(parts), None
 
 
 def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -166,9 +212,19 @@ class FMIndex:
 
 
 def repeated_in_shard(shard: pa.Table) -> pa.Table:
-    """The windows of one shard that an earlier document has as well."""
+    """The runs of one shard that an earlier document has as well."""
+    settled = np.frombuffer(b"".join(shard.column("settled").drop_null().to_pylist()), RUN)
+    settled = [pa.array(settled[name].copy()) for name in RUN.names]
+    searched = repeated_windows(shard.column("stretches").drop_null())
+    return pa.concat_tables([searched, pa.Table.from_arrays(settled, schema=FOUND)])
+
+
+def repeated_windows(stretches: pa.ChunkedArray) -> pa.Table:
+    """Search the windows of a shard's packed stretches in its index."""
+    if not len(stretches):
+        return FOUND.empty_table()
     rows, letters, checks = [], [], []
-    for packed in shard.column("stretches"):
+    for packed in stretches:
         raw = packed.as_buffer()
         count = int(np.frombuffer(raw, np.int64, 1)[0])
         row = np.frombuffer(raw, STRETCH, count, 8)
@@ -239,15 +295,18 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     shards = total // SHARD_BYTES + 1
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        earliest = Earliest()
         for batch in text_slices(batches, "text", SLICE_BYTES):
             texts = batch.column("text").cast(pa.binary()).to_pylist()
-            packed = list(stretches(texts, batch.column("_id").to_numpy(), batch.column("_tag").to_numpy(), shards))
+            ids, tags = batch.column("_id").to_numpy(), batch.column("_tag").to_numpy()
+            packed = list(stretches(texts, ids, tags, shards, earliest))
             if packed:
-                numbers, raw = zip(*packed, strict=True)
-                yield pa.RecordBatch.from_arrays([pa.array(numbers, pa.int64()), pa.array(raw, pa.binary())], ["shard", "stretches"])
+                numbers, raw, settled = zip(*packed, strict=True)
+                columns = [pa.array(numbers, pa.int64()), pa.array(raw, pa.binary()), pa.array(settled, pa.binary())]
+                yield pa.RecordBatch.from_arrays(columns, ["shard", "stretches", "settled"])
 
     worded = docs.where(F.col("_id").isNotNull() & F.col("text").isNotNull())
-    packed = worded.mapInArrow(split, "shard long, stretches binary")
+    packed = worded.mapInArrow(split, "shard long, stretches binary, settled binary")
     return packed.groupBy("shard").applyInArrow(repeated_in_shard, "_id long, _tag int, start int, words int")
 
 
