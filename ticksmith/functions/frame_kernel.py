@@ -84,9 +84,11 @@ def frame_indicators(k: np.ndarray, last: np.ndarray, sums: np.ndarray, counts:
     up = np.empty(m)
     down = np.empty(m)
     sd = np.empty(m)
+    ema = np.empty(m)
     sums = sums.astype(np.float64)
     counts = counts.astype(np.float64)
     offsets = np.arange(width)
+    weights = (1.0 - alpha) ** offsets
     for lo_row in range(0, m, BLOCK_ROWS):
         rows = np.arange(lo_row, min(m, lo_row + BLOCK_ROWS))
         idx = rows[:, None] - offsets[None, :]
@@ -99,25 +101,14 @@ def frame_indicators(k: np.ndarray, last: np.ndarray, sums: np.ndarray, counts:
         up[rows] = np.where(moves, pos[idx], 0.0).sum(axis=1)
         down[rows] = np.where(moves, neg[idx], 0.0).sum(axis=1)
         x = np.where(inside, last[idx], 0.0)
+        # Summed within the frame: what lies before it leaves no rounding error.
+        ema[rows] = (x * weights).sum(axis=1) / np.cumsum(weights)[n[rows] - 1]
         mean = x.sum(axis=1) / n[rows]
         dev = np.where(inside, x - mean[:, None], 0.0)
         sd[rows] = np.sqrt((dev * dev).sum(axis=1) / n[rows])
     sd[n == 1] = 0.0
     sma = sum_sums / sum_counts
 
-    # EMA by the positional recurrence
-    w = 1.0 - alpha
-    r = np.empty(m)
-    acc = 0.0
-    for i in range(m):
-        acc = acc * w + last[i]
-        r[i] = acc
-    dsum = (1.0 - w ** (j + 1)) / (1.0 - w) if w != 1.0 else (j + 1).astype(np.float64)
-    r_prev = np.where(a > 0, r[np.maximum(a - 1, 0)], 0.0)
-    d_prev = np.where(a > 0, dsum[np.maximum(a - 1, 0)], 0.0)
-    wn = w ** n
-    ema = (r - wn * r_prev) / (dsum - wn * d_prev)
-
     gain = up / n
     loss = np.abs(down) / n
     flat = (gain == 0) & (loss == 0)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from ticksmith.functions.names import MODEL_FEATURES
 from ticksmith.operators import model as mdl
 from ticksmith.operators import signals as sig
-from ticksmith.session import new_work_dir, use_utc
+from ticksmith.session import materialize, new_work_dir, use_utc
 from ticksmith.sources.tables import load
 
 AS_OF = "2026-11-05T00:00:00Z"
@@ -19,6 +19,18 @@ RANK = 16
 STAT_FEATURES = mdl.OUTPUT_FEATURES + [mdl.TIME_FEATURE]
 
 
+def model_root(spark: SparkSession) -> str:
+    """The folder of saved models, scalers and reports, where no other is
+    named.  It lies in the warehouse, so later sessions find it again."""
+    return f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/anomaly_models"
+
+
+def _append(df: DataFrame, symbol: str, path: str) -> None:
+    """Append one run's rows for a symbol to a table that keeps all runs."""
+    run = (F.lit(symbol).alias("symbol"), F.current_timestamp().alias("created_at"))
+    df.select(*run, "*").write.mode("append").parquet(path)
+
+
 def _metrics(spark, data_dir):
     use_utc(spark)
     return load(spark, data_dir, "metric_history")
@@ -37,9 +49,14 @@ def split_windows(metrics: DataFrame, symbol: str, as_of, length: int) -> DataFr
     return mdl.model_windows(rows, length, keys=("split",))
 
 
-def window_examples(spark: SparkSession, data_dir: str, symbol=SYMBOL, as_of=AS_OF, length: int = L) -> DataFrame:
-    """Training examples per split for one symbol."""
-    return split_windows(_metrics(spark, data_dir), symbol, as_of, length)
+def window_examples(spark: SparkSession, data_dir: str, symbol=SYMBOL, as_of=AS_OF, length: int = L,
+                    output_path: str | None = None) -> DataFrame:
+    """Training examples per split for one symbol, written to a folder for
+    each split in ``output_path`` (by default a new folder)."""
+    windows = split_windows(_metrics(spark, data_dir), symbol, as_of, length)
+    path = output_path or new_work_dir(spark, "examples")
+    windows.write.partitionBy("split").parquet(path)
+    return spark.read.schema(windows.schema).parquet(path).select(*windows.columns)
 
 
 def feature_stats(spark: SparkSession, data_dir: str, symbol=SYMBOL, as_of=AS_OF, length: int = L) -> DataFrame:
@@ -57,17 +74,22 @@ def infer_feature_schema(spark: SparkSession, data_dir: str, symbol=SYMBOL, as_o
     return _schema(window_examples(spark, data_dir, symbol, as_of, length))
 
 
-def validate_features(spark: SparkSession, data_dir: str, symbol=SYMBOL, as_of=AS_OF, length: int = L) -> DataFrame:
-    """Feature problems of each split against the inferred schema."""
+def validate_features(spark: SparkSession, data_dir: str, symbol=SYMBOL, as_of=AS_OF, length: int = L,
+                      model_path: str | None = None) -> DataFrame:
+    """Feature problems of each split against the inferred schema, appended to
+    the ``validation`` table beside the models."""
     w = window_examples(spark, data_dir, symbol, as_of, length)
     stats = mdl.feature_stats(w, STAT_FEATURES)
     schema = mdl.infer_schema(stats.filter(F.col("split") == "train"), mdl.feature_kinds(w, STAT_FEATURES))
-    return mdl.validate_features(stats, schema, mdl.feature_kinds(w, STAT_FEATURES))
+    report = materialize(mdl.validate_features(stats, schema, mdl.feature_kinds(w, STAT_FEATURES)))
+    _append(report, symbol, f"{model_path or model_root(spark)}/validation")
+    return report
 
 
 def _scaled(metrics, symbol, as_of, length):
-    w = split_windows(metrics, symbol, as_of, length)
-    scaler_df = mdl.fit_scaler(w.filter(F.col("split") == "train"))
+    # Scaling, fitting and scoring all read the windows.
+    w = materialize(split_windows(metrics, symbol, as_of, length))
+    scaler_df = materialize(mdl.fit_scaler(w.filter(F.col("split") == "train")))
     scaler = mdl.scaler_values(scaler_df)
     if any(f not in scaler for f in MODEL_FEATURES):
         # no train windows: nothing to scale with
@@ -75,9 +97,12 @@ def _scaled(metrics, symbol, as_of, length):
     return w, scaler_df, scaler, mdl.apply_scaler(w, scaler)
 
 
-def zscore(spark: SparkSession, data_dir: str, symbol=SYMBOL, as_of=AS_OF, length: int = L) -> DataFrame:
-    """Windows of both splits scaled by the train scaler."""
-    _, _, _, scaled = _scaled(_metrics(spark, data_dir), symbol, as_of, length)
+def zscore(spark: SparkSession, data_dir: str, symbol=SYMBOL, as_of=AS_OF, length: int = L,
+           output_path: str | None = None) -> DataFrame:
+    """Windows of both splits scaled by the train scaler, which is saved per
+    feature in ``output_path`` (by default a new folder)."""
+    _, scaler_df, _, scaled = _scaled(_metrics(spark, data_dir), symbol, as_of, length)
+    _append(scaler_df, symbol, output_path or new_work_dir(spark, "scaler"))
     return scaled.select("split", "window_start", *mdl.OUTPUT_FEATURES)
 
 
@@ -103,7 +128,7 @@ def fit_reconstructor(spark: SparkSession, data_dir: str, symbol=SYMBOL, as_of=A
     schema = "symbol string, n_windows long, rank int, total_variance double, retained_variance double"
     if model is None:
         return spark.createDataFrame([], schema)
-    path = model_path or new_work_dir(spark, "models")
+    path = model_path or model_root(spark)
     version = mdl.save_model(spark, model, symbol, f"{path}/models")
     mdl.save_scaler(scaler_df, symbol, version, f"{path}/scalers")
     return spark.createDataFrame(
@@ -170,14 +195,14 @@ def retrain(spark: SparkSession, data_dir: str, symbol=SYMBOL, as_of=AS_OF, leng
     )
     if not allowed:
         return spark.createDataFrame([(symbol, False, n_train_rows, n_eval_rows, None, None, None, None)], schema)
-    path = model_path or new_work_dir(spark, "models")
+    path = model_path or model_root(spark)
     w, scaler_df, scaled, model = _fit(metrics, symbol, as_of, length, rank)
     stats = mdl.feature_stats(w, STAT_FEATURES)
-    stats.write.mode("overwrite").parquet(f"{path}/feature_stats/{symbol}")
+    _append(stats, symbol, f"{path}/feature_stats")
     kinds = mdl.feature_kinds(w, STAT_FEATURES)
     schema_df = mdl.infer_schema(stats.filter(F.col("split") == "train"), kinds)
-    schema_df.write.mode("overwrite").parquet(f"{path}/feature_schema/{symbol}")
-    mdl.validate_features(stats, schema_df, kinds).write.mode("overwrite").parquet(f"{path}/validation/{symbol}")
+    _append(schema_df, symbol, f"{path}/feature_schema")
+    _append(mdl.validate_features(stats, schema_df, kinds), symbol, f"{path}/validation")
     if model is None:
         return spark.createDataFrame([(symbol, False, n_train_rows, n_eval_rows, 0, None, None, None)], schema)
     version = mdl.save_model(spark, model, symbol, f"{path}/models")
