@@ -8,9 +8,10 @@ similarity.  A shingle stops as soon as it is later than the last place won.
 
 Documents that agree on all places of a band share a bucket.  In each bucket,
 all are compared with the earliest document by their exact similarity, and
-documents linked through others form one group.  A second pass compares what is
-still apart with other documents of the bucket.  Equal texts are one document
-throughout, however many there are.
+documents linked through others form one group.  Where a bucket still holds
+several groups, a second pass compares every two of its documents that are in
+different ones, block by block.  Equal texts are one document throughout,
+however many there are.
 """
 
 from __future__ import annotations
@@ -32,8 +33,11 @@ SHINGLE = 5
 BANDS = 16
 PLACES = 4  # in each band
 SIMILAR = 0.8
-# Texts of a bucket that all others are compared with in the second pass.
-OTHERS = 4
+# A block of texts that are compared at once, by the size of their shingles and
+# what each text takes besides.
+BLOCK_BYTES = 4_000_000
+TEXT_BYTES = 8_000
+COLUMNS = 2048  # shingles that are multiplied at once
 
 
 def shingles(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -108,16 +112,101 @@ def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.select(["a", "b"]).filter(pa.array(close, pa.bool_()))
 
 
+def _packed(texts: DataFrame, sought: DataFrame) -> DataFrame:
+    """The shingles of the contents in ``sought``."""
+    packed = texts.join(sought, "content", "left_semi").mapInArrow(_packed_shingles, "content long, shingles binary")
+    return materialize(packed.dropDuplicates(["content"]))
+
+
 def _similar_pairs(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """Those of the pairs (a, b) of contents that are similar enough."""
     pairs = materialize(pairs.distinct())
-    sought = pairs.select(F.explode(F.array("a", "b")).alias("content")).distinct()
-    packed = texts.join(sought, "content", "left_semi").mapInArrow(_packed_shingles, "content long, shingles binary")
-    packed = materialize(packed.dropDuplicates(["content"]))
+    packed = _packed(texts, pairs.select(F.explode(F.array("a", "b")).alias("content")).distinct())
     a, b = (packed.select(F.col("content").alias(x), F.col("shingles").alias(f"{x}_shingles")) for x in "ab")
     return materialize(pairs.join(a, "a").join(b, "b").mapInArrow(_similar, "a long, b long"))
 
 
+def similarity_bounds(a: list[np.ndarray], b: list[np.ndarray]) -> np.ndarray:
+    """The most that each text of ``a`` can be similar to each of ``b``.
+
+    If the shingles that two texts share make up the parts p and q of them,
+    their similarity is at most pq / (p + q - pq), and just that if no shingle
+    occurs twice in a text.
+    """
+    text = np.repeat(np.arange(len(a) + len(b), dtype=np.uint64), [len(t) for t in a + b])
+    keys, weight = np.unique(np.concatenate(a + b).astype(np.uint64) << np.uint64(32) | text, return_counts=True)
+    text, shingle = (keys & np.uint64(0xFFFFFFFF)).astype(np.int64), keys >> np.uint64(32)
+    part = (weight / np.bincount(text, weight)[text]).astype(np.float32)
+    column = np.cumsum(np.diff(shingle, prepend=shingle[:1]) != 0)
+    in_a = text < len(a)
+    shared = (np.bincount(column, in_a) > 0) & (np.bincount(column, ~in_a) > 0)
+    kept = shared[column]
+    text, part, column = text[kept], part[kept], (np.cumsum(shared) - 1)[column[kept]]
+    p, q = np.zeros((2, len(a), len(b)), np.float32)
+    for start in range(0, int(shared.sum()), COLUMNS):
+        here = slice(*np.searchsorted(column, (start, start + COLUMNS)))
+        parts = np.zeros((len(a) + len(b), COLUMNS), np.float32)
+        parts[text[here], column[here] - start] = part[here]
+        has = (parts > 0).astype(np.float32)
+        p += parts[: len(a)] @ has[len(a) :].T
+        q += has[: len(a)] @ parts[len(a) :].T
+    return p * q / np.maximum(p + q - p * q, np.float32(1e-9))
+
+
+def _links_of_blocks(table: pa.Table) -> pa.Table:
+    """Links between the groups in two blocks of a bucket, or within one."""
+    table = table.sort_by("block")
+    block = table.column("block").to_numpy()
+    content, group = (table.column(c).to_numpy().copy() for c in ("content", "group"))
+    texts = [np.frombuffer(s.as_buffer(), np.uint32) for s in table.column("shingles")]
+    low, high = table.column("low")[0].as_py(), table.column("high")[0].as_py()
+    ends, starts = np.searchsorted(block, low, side="right"), np.searchsorted(block, high)
+    links = []
+    if ends and starts < len(texts) and group.min() != group.max():
+        close = similarity_bounds(texts[:ends], texts[starts:]) >= SIMILAR - 1e-4
+        for i, j in np.argwhere(close & (group[:ends, None] != group[None, starts:])):
+            j += starts
+            if group[i] != group[j] and probability_jaccard(texts[i], texts[j]) >= SIMILAR:
+                links.append((content[i], content[j]))
+                group[group == group[j]] = group[i]
+    a, b = np.array(links, np.int64).reshape(-1, 2).T
+    return pa.table({"a": pa.array(a), "b": pa.array(b)})
+
+
+def _links_between_groups(member: DataFrame, texts: DataFrame) -> DataFrame:
+    """Links that join all groups with similar texts in a bucket.
+
+    ``member`` has content, group and band.  Texts of a bucket's main group are
+    only compared with the others, so one large group costs little.
+    """
+    sizes = member.groupBy("band", "group").agg(F.count("*").alias("n"))
+    main = sizes.groupBy("band").agg(F.max_by("group", F.struct("n", "group")).alias("main"), F.count("*").alias("groups"))
+    member = materialize(member.join(main.where("groups > 1").drop("groups"), "band"))
+    packed = _packed(texts, member.select("content").distinct())
+    member = member.join(packed.select("content", (F.octet_length("shingles") + TEXT_BYTES).alias("size")), "content")
+    in_main = F.col("group") == F.col("main")
+    member = materialize(member.withColumn("main_size", F.when(in_main, F.col("size")).otherwise(0)))
+    blocks = member.groupBy("band").agg(F.sum("size").alias("size"), F.sum("main_size").alias("main_size"))
+    # A bucket that fits in one block is not parted into main group and others.
+    whole = F.col("size") <= BLOCK_BYTES
+    blocks = blocks.select(
+        "band",
+        F.when(whole, 1).otherwise(F.ceil((F.col("size") - F.col("main_size")) / BLOCK_BYTES)).cast("long").alias("others"),
+        F.when(whole, 0).otherwise(F.ceil(F.col("main_size") / BLOCK_BYTES)).cast("long").alias("mains"),
+    )
+    spread = F.xxhash64("content", "band")
+    block = F.when(in_main & (F.col("mains") > 0), F.col("others") + F.pmod(spread, "mains")).otherwise(F.pmod(spread, "others"))
+    last = F.when(F.col("block") < F.col("others"), F.col("others") + F.col("mains")).otherwise(F.col("others")) - 1
+    placed = (
+        member.select("content", "group", "main", "band")
+        .join(blocks, "band")
+        .withColumn("block", block)
+        .withColumn("with", F.explode(F.sequence(F.lit(0).cast("long"), last)))
+        .select("content", "group", "band", "block", F.least("block", "with").alias("low"), F.greatest("block", "with").alias("high"))
+    )
+    return materialize(placed.join(packed, "content").groupBy("band", "low", "high").applyInArrow(_links_of_blocks, "a long, b long"))
+
+
 def content() -> Column:
     """A number for the text of a row.  Texts without words don't share one
     unless the ``doc_id`` is the same."""
@@ -153,20 +242,8 @@ def near_copies(docs: DataFrame) -> DataFrame:
     links = _similar_pairs(pairs, texts)
 
     # A text can be unlike the earliest of its bucket and like another there.
-    # Where a bucket still holds several groups, others stand in for it.
     member = materialize(_grouped(banded, links).select("content", "group", F.explode("bands").alias("band")))
-    others = (
-        F.min_by(F.struct(F.col("content").alias("b"), F.col("group").alias("_group")), F.xxhash64("content", "band", F.lit(k)))
-        for k in range(OTHERS)
-    )
-    open_ = member.groupBy("band").agg(F.array_distinct(F.array(*others)).alias("others"), F.min("group").alias("low"), F.max("group").alias("high"))
-    pairs = (
-        member.join(open_.where("low != high").select("band", "others"), "band")
-        .select(F.col("content").alias("a"), "group", F.explode("others").alias("other"))
-        .where("group != other._group")
-        .select(F.greatest("a", "other.b").alias("a"), F.least("a", "other.b").alias("b"))
-    )
-    links = links.unionByName(_similar_pairs(pairs, texts))
+    links = links.unionByName(_links_between_groups(member, texts))
 
     grouped = materialize(_grouped(banded, links).select("content", "doc_id", "group"))
     leaders = grouped.groupBy("group").agg(F.min(F.struct(F.isnull("doc_id").alias("none"), "doc_id", "content")).alias("leader"))
