@@ -31,8 +31,7 @@ CLASSES = 64
 NEIGHBOURS = (-2, -1, 1, 2)
 CONTEXTS = 2048  # what the network tells apart at each neighbouring place
 WIDTH = 16
-ROUNDS = 2
-MASKED = 10  # one word in so many is predicted in training
+ROUNDS = 2  # each predicts its share of the words, all of them together every word
 BATCH = 1024
 RATE = 0.3
 SCORED_AT_ONCE = 2048
@@ -166,7 +165,7 @@ def fit(docs: DataFrame) -> tuple[Vocabulary, Network]:
             for part in texts:
                 token, counts = tokens(part)
                 if len(token):
-                    masked = np.arange(turn, len(token), MASKED)
+                    masked = np.arange(turn, len(token), ROUNDS)
                     masked = np.random.default_rng(len(token)).permutation(masked)
                     train(network, neighbours(token, counts)[masked], vocabulary.class_of[token[masked]])
                     words += len(token)
