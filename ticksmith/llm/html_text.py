@@ -6,7 +6,10 @@ each path.  The ratios are smoothed over the neighbouring paths in page order,
 fused into one score and held against a share of the page's best.  The paths
 that remain lead to the article: the innermost element that holds them all, or
 the ``article`` or ``main`` element around it.  Elements that are never part of
-an article, by their name or by what their class or id says, don't count.
+an article, by their name or by what their class or id says, don't count.  A
+class or id can also speak of what is beside the article, so it is not believed
+of headings, nor of an element with most of the page's text if what is outside
+it scores like no article.
 """
 
 from __future__ import annotations
@@ -58,6 +61,7 @@ ENDS = {
 }
 # Elements within which such an end is looked for.
 SCOPES = frozenset("ul ol dl table article main section div body".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6 hgroup".split())
 PUNCTUATION = re.compile(r"[.,;:!?…。、，！？；：]")
 SHARE_OF_BEST = 0.2
 
@@ -65,10 +69,11 @@ SHARE_OF_BEST = 0.2
 class Block:
     """A run of text between block elements."""
 
-    __slots__ = ("path", "text")
+    __slots__ = ("path", "text", "labelled")
 
-    def __init__(self, path: tuple[str, ...], text: str):
+    def __init__(self, path: tuple[str, ...], text: str, labelled: tuple[int, ...] = ()):
         self.path, self.text = path, text
+        self.labelled = labelled  # elements around it that are asides by their label, outermost first
 
 
 def blocks(page: str) -> list[Block]:
@@ -76,15 +81,17 @@ def blocks(page: str) -> list[Block]:
     found: list[Block] = []
     names: list[str] = []
     aside: list[bool] = []  # for each open element, whether it or one around it is left out
+    labelled: list[int] = []  # for each open element, its number if its label says it is an aside, or 0
+    number = 0
     parts: list[str] = []
 
     def end_block() -> None:
         if text := " ".join(html.unescape("".join(parts)).split()):
-            found.append(Block(tuple(names), text))
+            found.append(Block(tuple(names), text, tuple(filter(None, labelled))))
         parts.clear()
 
     def close(depth: int) -> None:
-        del names[depth:], aside[depth:]
+        del names[depth:], aside[depth:], labelled[depth:]
 
     at = 0
     for m in MARKUP.finditer(page):
@@ -113,19 +120,42 @@ def blocks(page: str) -> list[Block]:
                     break
         attributes = m["attributes"]
         out = bool(aside and aside[-1]) or (name in ASIDE_ELEMENTS and not (name == "header" and "article" in names))
+        told = False
         if attributes and not out and name not in ("html", "body"):
             label = " ".join(filter(None, (x for found_in in LABEL.findall(attributes) for x in found_in)))
-            out = bool(ASIDE_WORDS.search(label) or HIDDEN.search(attributes))
+            told = name not in HEADINGS and bool(ASIDE_WORDS.search(label))
+            out = bool(HIDDEN.search(attributes))
+        number += 1
         names.append(name)
         aside.append(out)
+        labelled.append(number if told else 0)
     if at < len(page) and not (aside and aside[-1]):
         parts.append(page[at:])
     end_block()
-    return found
-
-
-def article_path(found: list[Block]) -> tuple[str, ...]:
-    """The path of the element that holds the article."""
+    return without_asides(found)
+
+
+def without_asides(found: list[Block]) -> list[Block]:
+    """The blocks outside elements that are asides by their label."""
+    most = sum(len(b.text) for b in found) / 2
+    while True:
+        shown = [b for b in found if not b.labelled]
+        sizes: dict[int, int] = {}
+        for b in found:
+            if b.labelled:
+                sizes[b.labelled[0]] = sizes.get(b.labelled[0], 0) + len(b.text)
+        largest = max(sizes, key=sizes.__getitem__, default=0)
+        if not largest or sizes[largest] <= most:
+            return shown
+        inside = [b for b in found if b.labelled[:1] == (largest,)]
+        if shown and max(path_scores(shown).values()) >= SHARE_OF_BEST * max(path_scores(inside).values()):
+            return shown
+        for b in inside:
+            b.labelled = b.labelled[1:]
+
+
+def path_scores(found: list[Block]) -> dict[tuple[str, ...], float]:
+    """How much the blocks of each path are like those of an article."""
     paths = list(dict.fromkeys(b.path for b in found))
     length = dict.fromkeys(paths, 0)
     marks, nodes = length.copy(), length.copy()
@@ -140,8 +170,14 @@ def article_path(found: list[Block]) -> tuple[str, ...]:
 
     text_ratio = smooth([length[p] / nodes[p] for p in paths])
     mark_ratio = smooth([marks[p] / nodes[p] for p in paths])
-    scores = [t * (1 + m) for t, m in zip(text_ratio, mark_ratio, strict=True)]
-    chosen = [p for p, s in zip(paths, scores, strict=True) if s >= SHARE_OF_BEST * max(scores)]
+    return {p: t * (1 + m) for p, t, m in zip(paths, text_ratio, mark_ratio, strict=True)}
+
+
+def article_path(found: list[Block]) -> tuple[str, ...]:
+    """The path of the element that holds the article."""
+    scores = path_scores(found)
+    best = max(scores.values())
+    chosen = [p for p, s in scores.items() if s >= SHARE_OF_BEST * best]
     holder = os.path.commonprefix([p[:-1] for p in chosen])
     for name in ("article", "main"):
         if name in holder:
