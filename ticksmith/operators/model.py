@@ -9,29 +9,33 @@ chunk) partitions, so a hot symbol is spread over many tasks.
 The reconstructor is the best rank-r affine approximation of the scaled,
 flattened train windows: their mean plus the projection onto the r leading
 principal directions (covariance with divisor n).  The covariance is summed
-per partition with numpy and added up by Spark; only the 4L x 4L result
-reaches the driver, where it is decomposed.  Scoring broadcasts the fitted
+per partition with numpy and added up in groups of partitions; only a few
+4L x 4L sums reach the driver, where the whole is decomposed.  Scoring broadcasts the fitted
 weights (4L x r values) to the executors.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import math
 from collections.abc import Sequence
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ticksmith.functions.moments import Moments, merged, moments
 from ticksmith.functions.names import MODEL_FEATURES
 from ticksmith.operators.frames import chunk_rows, home_only
 
 # Seconds per time chunk when forming windows.
 WINDOW_CHUNK_S = 1 << 15
 TIME_FEATURE = "timestamp"
+# Variances below this part of the largest are rounding.
+NO_VARIANCE = 1e-12
 OUTPUT_FEATURES = ["LOG_RTN", "SIMPLE_MOVING_AVERAGE", "EXPONENTIAL_MOVING_AVERAGE", "STANDARD_DEVIATION"]
 
 
@@ -190,24 +194,47 @@ def flatten(features: Sequence[str] = MODEL_FEATURES):
     return F.concat(*[F.col(f) for f in sorted(features)])
 
 
-def _gram_partials(vectors: DataFrame, dim: int) -> DataFrame:
-    schema = "n long, s array<double>, g array<double>"
+MOMENTS = "n long, mean array<double>, products array<double>"
+
+
+def _moments_row(sums: Moments) -> pa.RecordBatch:
+    n, mean, products = sums
+    return pa.RecordBatch.from_pydict({"n": [n], "mean": [mean], "products": [products.ravel()]})
+
+
+def _sum_vectors(batches):
+    """The moments of a partition's vectors, if it has any."""
+    total = None
+    for batch in batches:
+        if batch.num_rows:
+            vectors = batch.column("v").flatten().to_numpy(zero_copy_only=False).reshape(batch.num_rows, -1)
+            own = moments(vectors)
+            total = merged([total, own]) if total else own
+    if total:
+        yield _moments_row(total)
 
-    def partial(batches):
-        n = 0
-        s = np.zeros(dim)
-        g = np.zeros((dim, dim))
-        for pdf in batches:
-            if len(pdf) == 0:
-                continue
-            x = np.stack(pdf["v"].to_numpy()).astype(np.float64)
-            n += x.shape[0]
-            s += x.sum(axis=0)
-            g += x.T @ x
-        if n:
-            yield pd.DataFrame({"n": [n], "s": [s], "g": [g.ravel()]})
 
-    return vectors.select("v").mapInPandas(partial, schema)
+def _sum_moments(batches):
+    total = None
+    for batch in batches:
+        for n, mean, products in zip(*batch.columns, strict=True):
+            mean, products = mean.values.to_numpy(), products.values.to_numpy()
+            own = n.as_py(), mean, products.reshape(len(mean), -1)
+            total = merged([total, own]) if total else own
+    if total:
+        yield _moments_row(total)
+
+
+def vector_moments(vectors: DataFrame) -> Moments | None:
+    """Count, mean and co-moments of the vectors ``v``, in one job.
+
+    They are summed within each partition, and then in about as many groups as
+    each holds partitions, so the driver adds up few of them.
+    """
+    groups = max(1, math.isqrt(vectors.sparkSession.sparkContext.defaultParallelism))
+    parts = vectors.select("v").mapInArrow(_sum_vectors, MOMENTS).repartition(groups).mapInArrow(_sum_moments, MOMENTS).collect()
+    own = [(r["n"], np.array(r["mean"]), np.array(r["products"]).reshape(len(r["mean"]), -1)) for r in parts]
+    return merged(own) if own else None
 
 
 def fit_reconstructor(scaled_train: DataFrame, length: int, rank: int = 16,
@@ -221,24 +248,20 @@ def fit_reconstructor(scaled_train: DataFrame, length: int, rank: int = 16,
     if rank >= dim:
         raise ValueError(f"rank {rank} must be below the window size {dim}")
     vecs = scaled_train.select(flatten(features).cast("array<double>").alias("v"))
-    parts = _gram_partials(vecs, dim)
-    n_row = parts.agg(F.sum("n").alias("n")).collect()[0]["n"]
-    if not n_row:
+    sums = vector_moments(vecs)
+    if sums is None:
         return None
-    s = _sum_arrays(parts, "s", dim)
-    g = _sum_arrays(parts, "g", dim * dim).reshape(dim, dim)
-    n = float(n_row)
-    mean = s / n
-    cov = g / n - np.outer(mean, mean)
-    cov = (cov + cov.T) / 2
+    n, mean, products = sums
+    cov = products / n
     vals, vecs_ = np.linalg.eigh(cov)
     order = np.argsort(vals)[::-1]
     vals, vecs_ = vals[order], vecs_[:, order]
     return {
         "mean": mean,
-        "components": vecs_[:, :rank],
+        # Directions without variance are arbitrary, so none is used.
+        "components": vecs_[:, :rank][:, vals[:rank] > NO_VARIANCE * max(vals[0], NO_VARIANCE)],
         "eigenvalues": vals,
-        "n_windows": int(n_row),
+        "n_windows": n,
         "rank": rank,
         "length": length,
         "total_variance": float(np.trace(cov)),
@@ -246,16 +269,6 @@ def fit_reconstructor(scaled_train: DataFrame, length: int, rank: int = 16,
     }
 
 
-def _sum_arrays(parts: DataFrame, col: str, size: int) -> np.ndarray:
-    """Element-wise sum of an array column over all rows, added up by Spark;
-    the result has ``size`` entries."""
-    summed = parts.select(F.posexplode(col).alias("i", "x")).groupBy("i").agg(F.sum("x").alias("x")).collect()
-    out = np.zeros(size)
-    for r in summed:
-        out[r["i"]] = r["x"]
-    return out
-
-
 def score_windows(scaled: DataFrame, model: dict, keys: Sequence[str],
                   features: Sequence[str] = MODEL_FEATURES) -> DataFrame:
     """Scaled and rebuilt vectors of each window (both of length 4L, checked),

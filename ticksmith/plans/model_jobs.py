@@ -7,7 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticksmith.functions.names import MODEL_FEATURES
+from ticksmith.functions.timeutil import to_millis
 from ticksmith.operators import model as mdl
+from ticksmith.operators.model_cycle import Cycle, replay
 from ticksmith.operators import signals as sig
 from ticksmith.session import materialize, new_work_dir, use_utc
 from ticksmith.sources.tables import load
@@ -216,3 +218,12 @@ def retrain(spark: SparkSession, data_dir: str, symbol=SYMBOL, as_of=AS_OF, leng
         tr["n"] if tr else 0, ev["n"] if ev else 0,
         tr["m"] if tr else None, ev["m"] if ev else None,
     )], schema)
+
+
+def model_cycle(spark: SparkSession, data_dir: str, first="2026-11-02T02:00:00Z", last="2026-11-04T22:00:00Z",
+                output_path: str | None = None) -> DataFrame:
+    """Retrain every symbol's model every two hours and score the next two
+    hours with its newest version.  Models and errors are saved in
+    ``output_path`` (by default a new folder)."""
+    cycle = Cycle(to_millis(first) // 1000, to_millis(last) // 1000, length=L, rank=RANK)
+    return replay(_metrics(spark, data_dir), cycle, output_path or new_work_dir(spark, "model-cycle"))
