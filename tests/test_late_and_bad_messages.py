@@ -2,11 +2,12 @@
 
 import datetime as dt
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from ticksmith.functions import frame_kernel
 from ticksmith.operators import gaps
-from ticksmith.streaming import jobs, series_state
+from ticksmith.streaming import jobs
 from ticksmith.streaming.clock import landing_stream
 
 SCHEMA = "message_id string, publish_time timestamp, attributes struct<symbol string, timestamp string>, payload string"
@@ -46,7 +47,7 @@ def test_messages_without_a_time_are_dead_letters(spark, tmp_path):
 
 def test_returns_of_any_size():
     for last, prev, want in [(1e12, 1e-8, 46.0517), (1e300, 1e-300, 0.0), (float("inf"), 1.0, 0.0)]:
-        assert abs(series_state.log_return(last, prev) - want) < 1e-4
+        assert abs(frame_kernel.log_returns(np.array([last]), np.array([prev]), np.array([True]))[0] - want) < 1e-4
     assert frame_kernel._exact_ceil_ratio(1e12, 1e-8) == 1e20
 
 

@@ -103,8 +103,9 @@ def frame_indicators(k: np.ndarray, last: np.ndarray, sums: np.ndarray, counts:
         x = np.where(inside, last[idx], 0.0)
         # Summed within the frame: what lies before it leaves no rounding error.
         ema[rows] = (x * weights).sum(axis=1) / np.cumsum(weights)[n[rows] - 1]
-        mean = x.sum(axis=1) / n[rows]
-        dev = np.where(inside, x - mean[:, None], 0.0)
+        # From the frame's first close, so equal closes have no deviation at all.
+        off = np.where(inside, last[idx] - last[a[rows]][:, None], 0.0)
+        dev = np.where(inside, off - (off.sum(axis=1) / n[rows])[:, None], 0.0)
         sd[rows] = np.sqrt((dev * dev).sum(axis=1) / n[rows])
     sd[n == 1] = 0.0
     sma = sum_sums / sum_counts

@@ -3,6 +3,8 @@ evaluation and retraining."""
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,10 +23,12 @@ RANK = 16
 STAT_FEATURES = mdl.OUTPUT_FEATURES + [mdl.TIME_FEATURE]
 
 
-def model_root(spark: SparkSession) -> str:
-    """The folder of saved models, scalers and reports, where no other is
-    named.  It lies in the warehouse, so later sessions find it again."""
-    return f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/anomaly_models"
+def model_root(spark: SparkSession, data_dir: str) -> str:
+    """The folder of saved models, scalers and reports of one data folder,
+    where no other is named.  It lies in the warehouse, so later sessions find
+    it again."""
+    source = hashlib.sha256(data_dir.rstrip("/").encode()).hexdigest()[:16]
+    return f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/anomaly_models/{source}"
 
 
 def _append(df: DataFrame, symbol: str, path: str) -> None:
@@ -84,7 +88,7 @@ def validate_features(spark: SparkSession, data_dir: str, symbol=SYMBOL, as_of=A
     stats = mdl.feature_stats(w, STAT_FEATURES)
     schema = mdl.infer_schema(stats.filter(F.col("split") == "train"), mdl.feature_kinds(w, STAT_FEATURES))
     report = materialize(mdl.validate_features(stats, schema, mdl.feature_kinds(w, STAT_FEATURES)))
-    _append(report, symbol, f"{model_path or model_root(spark)}/validation")
+    _append(report, symbol, f"{model_path or model_root(spark, data_dir)}/validation")
     return report
 
 
@@ -125,12 +129,14 @@ def _fit(metrics, symbol, as_of, length, rank):
 def fit_reconstructor(spark: SparkSession, data_dir: str, symbol=SYMBOL, as_of=AS_OF, length: int = L,
                       rank: int = RANK, model_path: str | None = None) -> DataFrame:
     """Fit the linear reconstructor on one symbol's train windows, save its
-    weights with a version and report its size and variance."""
+    weights with a version and report its size and variance.
+
+    These fits pass no gate, so they are kept apart from retrained models."""
     _, scaler_df, _, model = _fit(_metrics(spark, data_dir), symbol, as_of, length, rank)
     schema = "symbol string, n_windows long, rank int, total_variance double, retained_variance double"
     if model is None:
         return spark.createDataFrame([], schema)
-    path = model_path or model_root(spark)
+    path = model_path or f"{model_root(spark, data_dir)}/fits"
     version = mdl.save_model(spark, model, symbol, f"{path}/models")
     mdl.save_scaler(scaler_df, symbol, version, f"{path}/scalers")
     return spark.createDataFrame(
@@ -197,7 +203,7 @@ def retrain(spark: SparkSession, data_dir: str, symbol=SYMBOL, as_of=AS_OF, leng
     )
     if not allowed:
         return spark.createDataFrame([(symbol, False, n_train_rows, n_eval_rows, None, None, None, None)], schema)
-    path = model_path or model_root(spark)
+    path = model_path or model_root(spark, data_dir)
     w, scaler_df, scaled, model = _fit(metrics, symbol, as_of, length, rank)
     stats = mdl.feature_stats(w, STAT_FEATURES)
     _append(stats, symbol, f"{path}/feature_stats")
