@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ticksmith.functions.names import ALL_METRICS
@@ -144,6 +144,22 @@ def write_examples(examples: DataFrame, path: str, shards: int = 5, per_span: bo
     return path
 
 
+def write_hourly_examples(examples: DataFrame, path: str, shards: int = 5) -> str:
+    """Write one set of ``shards`` record files for each UTC hour, in folders
+    ``hour_start=<hour>/shard=<n>``.
+
+    An example belongs to the hour of its span's last millisecond and is whole
+    in one file.  An hour's examples are dealt over its files in turn."""
+    hour = F.date_trunc("hour", F.timestamp_millis(F.unix_millis("window_end") - 1))
+    spans = examples.select("window_start", "window_end", "major_key").distinct().withColumn("hour_start", hour)
+    turn = F.row_number().over(Window.partitionBy("hour_start").orderBy("window_start", "major_key"))
+    spans = spans.select("window_start", F.col("major_key").alias("_major"), "hour_start", ((turn - 1) % shards).alias("shard"))
+    same = (F.col("e.window_start") == F.col("s.window_start")) & F.col("major_key").eqNullSafe(F.col("_major"))
+    dealt = examples.alias("e").join(spans.alias("s"), same).select("e.*", "hour_start", "shard")
+    dealt.repartition("hour_start", "shard").write.mode("errorifexists").partitionBy("hour_start", "shard").parquet(path)
+    return path
+
+
 def read_examples(spark, path: str) -> DataFrame:
     """Read written examples back, keeping the last step of each list."""
     ex = spark.read.parquet(path)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from ticksmith.operators.joins import small_side
 from ticksmith.operators.neighbors import with_previous
+from ticksmith.session import materialize
 
 # Time chunk, in ms, used to find the previous tick of a series.
 TICK_CHUNK_MS = 1 << 22
@@ -39,8 +40,6 @@ def describe(df: DataFrame, columns: Sequence[str], key: str = "symbol",
     """
     from pyspark.sql import Window
 
-    from ticksmith.session import materialize
-
     long = df.select(key, *[F.col(c).cast("double").alias(c) for c in columns]).unpivot(
         [key], list(columns), "metric", "value"
     )
@@ -145,12 +144,13 @@ def histogram(
 
 def metric_histogram(rows: DataFrame, metric: str, key: str = "symbol", z: float = 1.96) -> DataFrame:
     """100-bin histogram of a metric, flagging bins whose left edge lies
-    outside mean +/- z sample deviations."""
+    outside mean +/- z sample deviations.  A single value has no deviation and
+    no outliers."""
     h = histogram(rows, key, metric, 100, extra_stats=True)
     lo = F.col("_mean") - F.lit(z) * F.col("_std")
     hi = F.col("_mean") + F.lit(z) * F.col("_std")
     return h.select(key, "bin", "left", "right", "count",
-                    ((F.col("left") < lo) | (F.col("left") > hi)).alias("outlier"))
+                    F.coalesce((F.col("left") < lo) | (F.col("left") > hi), F.lit(False)).alias("outlier"))
 
 
 def tick_intervals(prices: DataFrame, key: str = "symbol", ts: str = "timestamp") -> DataFrame:
@@ -165,16 +165,54 @@ def tick_intervals(prices: DataFrame, key: str = "symbol", ts: str = "timestamp"
     return histogram(gaps, key, "interval_ms", 100)
 
 
+def _returns_histogram(prices: DataFrame, key: str, ts: str, value: str, bins_per_row: float) -> DataFrame:
+    p = prices.select(key, ts, value).filter(F.col(value).isNotNull())
+    ms = F.unix_millis(F.col(ts))
+    with_prev = with_previous(p, [key], [ts, value], F.col(value), F.floor(ms / F.lit(TICK_CHUNK_MS)))
+    rets = with_prev.select(key, F.coalesce(F.col(value) - F.col("_prev"), F.lit(0.0)).alias("ret"))
+    nb = F.greatest(F.floor(F.col("_n") / F.lit(bins_per_row)), F.lit(1))
+    return histogram(rets, key, "ret", nb, extra_stats=True)
+
+
 def returns_distribution(
     prices: DataFrame, key: str = "symbol", ts: str = "timestamp", value: str = "value",
     bins_per_row: float = 7.5,
 ) -> DataFrame:
     """Normalised histogram of differences between consecutive values, in
     ``floor(n / 7.5)`` bins (at least one); the first row's return is 0."""
-    p = prices.select(key, ts, value).filter(F.col(value).isNotNull())
-    ms = F.unix_millis(F.col(ts))
-    with_prev = with_previous(p, [key], [ts, value], F.col(value), F.floor(ms / F.lit(TICK_CHUNK_MS)))
-    rets = with_prev.select(key, F.coalesce(F.col(value) - F.col("_prev"), F.lit(0.0)).alias("ret"))
-    nb = F.greatest(F.floor(F.col("_n") / F.lit(bins_per_row)), F.lit(1))
-    h = histogram(rets, key, "ret", nb, extra_stats=True)
+    h = _returns_histogram(prices, key, ts, value, bins_per_row)
     return h.select(key, "bin", "left", "right", (F.col("count") / F.col("_n")).alias("share"))
+
+
+def sampling_curve(
+    prices: DataFrame, points: int = 10_000, key: str = "symbol", ts: str = "timestamp", value: str = "value",
+    bins_per_row: float = 7.5,
+) -> DataFrame:
+    """A smooth frequency curve of price changes, to draw realistic prices from.
+
+    Rare changes are boosted: an empty bin counts 1 and a single return 2.  A
+    bin's share of all counts stands at its left edge, and the curve has
+    ``points`` evenly spaced changes from the first to the last edge, with
+    shares in between interpolated.  Each point looks up its two bins by their
+    number, so no task holds all bins of a symbol.  Symbols with one bin have
+    no curve."""
+    bins = materialize(_returns_histogram(prices, key, ts, value, bins_per_row).select(
+        key, F.col("bin").cast("long").alias("bin"), "left",
+        F.when(F.col("count") <= 1, F.col("count") + 1).otherwise(F.col("count")).alias("boosted"),
+    ))
+    whole = bins.groupBy(key).agg(
+        F.sum("boosted").alias("all"), F.max("bin").alias("last"), F.min("left").alias("from"), F.max("left").alias("to")
+    )
+    place = F.col("point") * F.col("last")  # in parts of a bin
+    spots = whole.where("last > 0").withColumn("point", F.explode(F.sequence(F.lit(0), F.lit(points - 1)))).select(
+        "*", F.floor(place / (points - 1)).alias("bin"), ((place % (points - 1)) / (points - 1)).alias("beyond")
+    )
+    after = bins.select(key, (F.col("bin") - 1).alias("bin"), F.col("boosted").alias("next"))
+    found = spots.join(bins.select(key, "bin", "boosted"), [key, "bin"]).join(after, [key, "bin"], "left")
+    rise = F.coalesce(F.col("next") - F.col("boosted"), F.lit(0)) * F.col("beyond")
+    return found.select(
+        key,
+        F.col("point").cast("int").alias("point"),
+        (F.col("from") + (F.col("to") - F.col("from")) * F.col("point") / (points - 1)).alias("price_change"),
+        ((F.col("boosted") + rise) / F.col("all")).alias("frequency"),
+    )

@@ -34,6 +34,8 @@ from ticksmith.operators.frames import chunk_rows, home_only
 # Seconds per time chunk when forming windows.
 WINDOW_CHUNK_S = 1 << 15
 TIME_FEATURE = "timestamp"
+QUANTILES = [0.01, 0.25, 0.5, 0.75, 0.99]
+SKETCH_SIZE = 10_000
 # Variances below this part of the largest are rounding.
 NO_VARIANCE = 1e-12
 OUTPUT_FEATURES = ["LOG_RTN", "SIMPLE_MOVING_AVERAGE", "EXPONENTIAL_MOVING_AVERAGE", "STANDARD_DEVIATION"]
@@ -94,7 +96,9 @@ def feature_kinds(windows: DataFrame, features: Sequence[str]) -> dict[str, str]
 
 def feature_stats(windows: DataFrame, features: Sequence[str], split: str = "split") -> DataFrame:
     """Per split and feature over all list elements: n_examples, n_missing,
-    mean, population std, min, max and the range of list lengths."""
+    mean, population std, min, max, the range of list lengths, and the
+    ``QUANTILES`` by a sketch: each has a rank that is off by at most one in
+    ``SKETCH_SIZE`` values."""
     entries = F.explode(F.array(*[
         F.struct(F.lit(f).alias("feature"), F.col(f).cast("array<double>").alias("values")) for f in features
     ]))
@@ -107,9 +111,10 @@ def feature_stats(windows: DataFrame, features: Sequence[str], split: str = "spl
     )
     elems = per.select(split, "feature", F.explode("values").alias("x")).groupBy(split, "feature").agg(
         F.avg("x").alias("mean"), F.stddev_pop("x").alias("std"), F.min("x").alias("min"), F.max("x").alias("max"),
+        F.percentile_approx("x", QUANTILES, SKETCH_SIZE).alias("quantiles"),
     )
     out = lengths.join(elems, [split, "feature"], "left")
-    return out.select(split, "feature", "n_examples", "n_missing", "mean", "std", "min", "max", "min_len", "max_len")
+    return out.select(split, "feature", "n_examples", "n_missing", "mean", "std", "min", "max", "min_len", "max_len", "quantiles")
 
 
 def infer_schema(train_stats: DataFrame, kinds: dict[str, str]) -> DataFrame:

@@ -65,9 +65,21 @@ def window_examples(spark: SparkSession, data_dir: str, symbol=SYMBOL, as_of=AS_
     return spark.read.schema(windows.schema).parquet(path).select(*windows.columns)
 
 
+def sequence_examples(spark: SparkSession, data_dir: str, symbol=SYMBOL, as_of=AS_OF, length: int = L,
+                      output_path: str | None = None) -> DataFrame:
+    """Training examples for sequence models: each feature is a series of
+    steps, each a list of one value.  Written to a folder for each split in
+    ``output_path`` (by default a new folder) and read back."""
+    windows = split_windows(_metrics(spark, data_dir), symbol, as_of, length)
+    series = windows.select("split", "window_start", *[F.transform(f, lambda step: F.array(step)).alias(f) for f in [mdl.TIME_FEATURE, *mdl.OUTPUT_FEATURES]])
+    path = output_path or new_work_dir(spark, "sequence-examples")
+    series.write.partitionBy("split").parquet(path)
+    return spark.read.schema(series.schema).parquet(path).select(*series.columns)
+
+
 def feature_stats(spark: SparkSession, data_dir: str, symbol=SYMBOL, as_of=AS_OF, length: int = L) -> DataFrame:
     """Statistics per split and feature of the training examples."""
-    return mdl.feature_stats(window_examples(spark, data_dir, symbol, as_of, length), STAT_FEATURES)
+    return mdl.feature_stats(window_examples(spark, data_dir, symbol, as_of, length), STAT_FEATURES).drop("quantiles")
 
 
 def _schema(windows: DataFrame) -> DataFrame:

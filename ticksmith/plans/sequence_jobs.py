@@ -5,6 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ticksmith.functions.timeutil import steps, to_millis
 from ticksmith.operators import bars as bar_ops
@@ -134,11 +135,30 @@ def snapshot_example_export(
 
 
 def write_examples(spark: SparkSession, data_dir: str, step=STEP, length=LENGTH, shards: int = 5,
-                   per_span: bool = True) -> DataFrame:
-    """Examples written one file set per span; returns the files' rows."""
-    path = new_work_dir(spark, "examples")
-    ex.write_examples(_examples(spark, data_dir, step, length, True), path, shards, per_span)
-    return spark.read.parquet(path)
+                   per_span: bool = False, out_path: str | None = None) -> DataFrame:
+    """Examples written as one file set per hour, or per span when asked;
+    returns the files' rows."""
+    path = out_path or new_work_dir(spark, "examples")
+    examples = _examples(spark, data_dir, step, length, True)
+    if per_span:
+        ex.write_examples(examples, path, shards, per_span)
+    else:
+        ex.write_hourly_examples(examples, path, shards)
+    return spark.read.schema(examples.schema).parquet(path)
+
+
+def hourly_example_files(spark: SparkSession, data_dir: str, step=STEP, length=LENGTH, shards: int = 5,
+                         out_path: str | None = None) -> DataFrame:
+    """Examples of all history written as one file set per hour; returns, from
+    the files, each hour's number of examples and of different features."""
+    path = out_path or new_work_dir(spark, "hourly-examples")
+    examples = _examples(spark, data_dir, step, length, True)
+    ex.write_hourly_examples(examples, path, shards)
+    hours = T.StructType([*examples.schema.fields, T.StructField("hour_start", T.TimestampType()), T.StructField("shard", T.IntegerType())])
+    # Every example has its span's start as a feature, once.
+    return spark.read.schema(hours).parquet(path).groupBy("hour_start").agg(
+        F.count_if(F.col("feature") == ex.SPAN_START).alias("n_examples"), F.count_distinct("feature").alias("n_features")
+    )
 
 
 def read_examples(spark: SparkSession, data_dir: str, step=STEP, length=LENGTH) -> DataFrame:

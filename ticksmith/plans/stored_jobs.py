@@ -8,7 +8,10 @@ from pyspark.sql import functions as F
 from ticksmith.functions.names import STORED_METRICS
 from ticksmith.operators import explore
 from ticksmith.operators import signals as sig
-from ticksmith.session import use_utc
+from ticksmith.operators.episodes import signal_episodes
+from ticksmith.session import new_work_dir, use_utc
+from ticksmith.sources.messages import to_messages
+from ticksmith.sources.sinks import publish
 from ticksmith.sources.tables import load
 
 AS_OF = "2026-11-05T00:00:00Z"
@@ -227,11 +230,24 @@ def read_table(spark: SparkSession, data_dir: str, day: str = "2026-11-03", offs
     return sig.local_day(_t(spark, data_dir, "metric_history"), day, offset_hours)
 
 
-def write_json_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stored metric rows as JSON payloads with the time as an attribute."""
-    from ticksmith.sources.messages import to_messages
+def write_json_events(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
+    """Stored metric rows published as JSON messages with the time as an
+    attribute, in ``output_path`` (by default a new folder).  Returns what has
+    been published."""
+    messages = to_messages(_t(spark, data_dir, "metric_history"), "timestamp")
+    published = publish(messages, output_path or new_work_dir(spark, "messages"))
+    return published.select("payload", F.col("attributes.timestamp").cast("long").alias("timestamp_ms"))
 
-    return to_messages(_t(spark, data_dir, "metric_history"), "timestamp")
+
+def rsi_signal_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each symbol was overbought or oversold, for how long, and how much
+    of that time the anomaly model called the RSI unreliable."""
+    return signal_episodes(_t(spark, data_dir, "metric_history"), _t(spark, data_dir, "recon_history"))
+
+
+def returns_sampling_curve(spark: SparkSession, data_dir: str, points: int = 10_000) -> DataFrame:
+    """A frequency curve of each symbol's price changes with boosted tails."""
+    return explore.sampling_curve(_t(spark, data_dir, "price_history"), points)
 
 
 def price_points(prices: DataFrame) -> DataFrame:
