@@ -3,9 +3,9 @@
 The path of a block of text is the chain of block elements around it.  Blocks
 with one path are of one kind, so text length and punctuation are summed for
 each path.  The ratios are smoothed over the neighbouring paths in page order,
-fused into one score and held against a share of the page's best.  The paths
-that remain lead to the article: the innermost element that holds them all, or
-the ``article`` or ``main`` element around it.  Elements that are never part of
+fused into one score and held against a share of the page's best.  The blocks
+that remain lead to the article: the ``article`` or ``main`` element with most of
+their text, or the innermost element that holds them all.  Elements that are never part of
 an article, by their name or by what their class or id says, don't count.  A
 class or id can also speak of what is beside the article, so it is not believed
 of headings, nor of an element with most of the page's text if what is outside
@@ -34,8 +34,8 @@ MARKUP = re.compile(
     |<(?P<close>/?)(?P<name>[a-z][^\s/>]*)(?P<attributes>(?:[^>"']|"[^"]*"|'[^']*')*+[^>]*)(?:>|\Z)""",
     re.S | re.I | re.X,
 )
-LABEL = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
-HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|$)|aria-hidden\s*=\s*["']?true|display\s*:\s*none""", re.I)
+ATTRIBUTE = re.compile(r"""([^\s=/"'>]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""")
+UNSHOWN = re.compile(r"display\s*:\s*none", re.I)
 # Names of elements that hold no part of an article.
 ASIDE_ELEMENTS = frozenset("head nav header footer aside form button select menu dialog object audio video canvas".split())
 # Words in a class, id or role that say the same.
@@ -61,6 +61,7 @@ ENDS = {
 }
 # Elements within which such an end is looked for.
 SCOPES = frozenset("ul ol dl table article main section div body".split())
+HOMES = ("article", "main")
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6 hgroup".split())
 PUNCTUATION = re.compile(r"[.,;:!?…。、，！？；：]")
 SHARE_OF_BEST = 0.2
@@ -69,10 +70,11 @@ SHARE_OF_BEST = 0.2
 class Block:
     """A run of text between block elements."""
 
-    __slots__ = ("path", "text", "labelled")
+    __slots__ = ("path", "text", "labelled", "homes")
 
-    def __init__(self, path: tuple[str, ...], text: str, labelled: tuple[int, ...] = ()):
+    def __init__(self, path: tuple[str, ...], text: str, labelled: tuple[int, ...] = (), homes: dict[str, int] | None = None):
         self.path, self.text = path, text
+        self.homes = homes or {}  # the outermost ``article`` and ``main`` around it, by number
         self.labelled = labelled  # elements around it that are asides by their label, outermost first
 
 
@@ -82,16 +84,18 @@ def blocks(page: str) -> list[Block]:
     names: list[str] = []
     aside: list[bool] = []  # for each open element, whether it or one around it is left out
     labelled: list[int] = []  # for each open element, its number if its label says it is an aside, or 0
+    numbers: list[int] = []
     number = 0
     parts: list[str] = []
 
     def end_block() -> None:
         if text := " ".join(html.unescape("".join(parts)).split()):
-            found.append(Block(tuple(names), text, tuple(filter(None, labelled))))
+            homes = {name: numbers[names.index(name)] for name in HOMES if name in names}
+            found.append(Block(tuple(names), text, tuple(filter(None, labelled)), homes))
         parts.clear()
 
     def close(depth: int) -> None:
-        del names[depth:], aside[depth:], labelled[depth:]
+        del names[depth:], numbers[depth:], aside[depth:], labelled[depth:]
 
     at = 0
     for m in MARKUP.finditer(page):
@@ -122,11 +126,12 @@ def blocks(page: str) -> list[Block]:
         out = bool(aside and aside[-1]) or (name in ASIDE_ELEMENTS and not (name == "header" and "article" in names))
         told = False
         if attributes and not out and name not in ("html", "body"):
-            label = " ".join(filter(None, (x for found_in in LABEL.findall(attributes) for x in found_in)))
-            told = name not in HEADINGS and bool(ASIDE_WORDS.search(label))
-            out = bool(HIDDEN.search(attributes))
+            given = {key.lower(): "".join(value) for key, *value in ATTRIBUTE.findall(attributes)}
+            told = name not in HEADINGS and bool(ASIDE_WORDS.search(" ".join(given.get(key, "") for key in ("class", "id", "role"))))
+            out = "hidden" in given or given.get("aria-hidden", "").lower() == "true" or bool(UNSHOWN.search(given.get("style", "")))
         number += 1
         names.append(name)
+        numbers.append(number)
         aside.append(out)
         labelled.append(number if told else 0)
     if at < len(page) and not (aside and aside[-1]):
@@ -173,25 +178,30 @@ def path_scores(found: list[Block]) -> dict[tuple[str, ...], float]:
     return {p: t * (1 + m) for p, t, m in zip(paths, text_ratio, mark_ratio, strict=True)}
 
 
-def article_path(found: list[Block]) -> tuple[str, ...]:
-    """The path of the element that holds the article."""
+def article_blocks(found: list[Block]) -> list[Block]:
+    """The blocks of the element that holds the article.
+
+    That is the one ``article``, or else ``main``, with more than half of the
+    text whose paths are like an article's; failing these, the innermost
+    element that holds all of this text."""
     scores = path_scores(found)
     best = max(scores.values())
-    chosen = [p for p, s in scores.items() if s >= SHARE_OF_BEST * best]
-    holder = os.path.commonprefix([p[:-1] for p in chosen])
-    for name in ("article", "main"):
-        if name in holder:
-            return tuple(holder[: holder.index(name) + 1])
-    return tuple(holder)
+    chosen = [b for b in found if scores[b.path] >= SHARE_OF_BEST * best]
+    for name in HOMES:
+        sizes: dict[int, int] = {}
+        for b in chosen:
+            sizes[b.homes.get(name, 0)] = sizes.get(b.homes.get(name, 0), 0) + len(b.text)
+        largest = max(sizes, key=sizes.__getitem__)
+        if largest and 2 * sizes[largest] > sum(sizes.values()):
+            return [b for b in found if b.homes.get(name) == largest]
+    holder = os.path.commonprefix([b.path[:-1] for b in chosen])
+    return [b for b in found if b.path[: len(holder)] == holder]
 
 
 def main_text(page: str | None) -> str:
     """The article's blocks in page order, one on each line."""
     found = blocks(page or "")
-    if not found:
-        return ""
-    holder = article_path(found)
-    return "\n".join(b.text for b in found if b.path[: len(holder)] == holder)
+    return "\n".join(b.text for b in article_blocks(found)) if found else ""
 
 
 def extract(pages: DataFrame) -> DataFrame:
