@@ -166,11 +166,15 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     return places.mapInArrow(place, f"{schema}, sequence_id long, offset long")
 
 
-def pack_texts(docs: DataFrame, tokenizers: str) -> DataFrame:
+def pack_texts(docs: DataFrame, tokenizers: str, with_ids: bool = False) -> DataFrame:
     """Tokenize and pack documents: each piece's doc_id, piece, start, length,
-    ids_crc32, sequence_id and offset."""
-    pieces = token_pieces(docs, tokenizers)
-    return pack(materialize(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))))
+    ids_crc32, sequence_id and offset.
+
+    ``with_ids`` adds ``ids``, the piece's tokens as little-endian unsigned
+    32-bit numbers; a sequence is those of its pieces, by offset."""
+    own = ["ids"] if with_ids else []
+    pieces = token_pieces(docs, tokenizers).select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), *own)
+    return pack(materialize(pieces))
 
 
 def pack_documents(spark: SparkSession, data_dir: str) -> DataFrame:
