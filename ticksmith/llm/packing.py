@@ -142,28 +142,23 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     of equal length are interchangeable.  Without pieces there are no sequences.
     """
     counts = {r["length"]: r["count"] for r in pieces.groupBy("length").count().collect()}  # at most ``capacity`` rows
-    runs = best_fit_runs(counts, capacity)
+    runs: dict[int, list[tuple[int, ...]]] = {}
+    for length, *run in best_fit_runs(counts, capacity).tolist():
+        runs.setdefault(length, []).append(tuple(run))
+    run_type = "array<struct<rank:long, each:long, first:long, offset:long>>"
+    # A row for each length, so ``capacity`` at most.
+    table = pieces.sparkSession.createDataFrame(list(runs.items()), f"_length long, _runs {run_type}")
+    kept = [c for c in pieces.columns if c not in ("sequence_id", "offset")]
     ranked = numbered(pieces, "length", ["doc_id", "piece"], ["doc_id", "piece"], "_rank")
-    places = ranked.select("length", "_rank", *[c for c in pieces.columns if c != "length"])
-    fields = [f for f in places.schema.fields if f.name not in ("_rank", "sequence_id", "offset")]
-    names = [f.name for f in fields]
-
-    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        order = np.lexsort((runs[:, 1], runs[:, 0]))
-        sorted_runs = runs[order]
-        starts = sorted_runs[:, 0] * 2**50 + sorted_runs[:, 1]
-        for batch in batches:
-            length = batch.column("length").to_numpy()
-            rank = batch.column("_rank").to_numpy()
-            run = sorted_runs[np.searchsorted(starts, length * 2**50 + rank, side="right") - 1]
-            sequence, place_in_run = np.divmod(rank - run[:, 1], run[:, 2])
-            yield pa.RecordBatch.from_arrays(
-                [*(batch.column(n) for n in names), pa.array(run[:, 3] + sequence), pa.array(run[:, 4] + place_in_run * length)],
-                [*names, "sequence_id", "offset"],
-            )
-
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in fields)
-    return places.mapInArrow(place, f"{schema}, sequence_id long, offset long")
+    placed = ranked.join(F.broadcast(table), F.col("length") == F.col("_length")).withColumn(
+        "_run", F.array_max(F.filter("_runs", lambda run: run["rank"] <= F.col("_rank")))
+    )
+    inside = F.col("_rank") - F.col("_run.rank")
+    return placed.select(
+        *kept,
+        (F.col("_run.first") + F.floor(inside / F.col("_run.each"))).alias("sequence_id"),
+        (F.col("_run.offset") + inside % F.col("_run.each") * F.col("length")).alias("offset"),
+    )
 
 
 def pack_texts(docs: DataFrame, tokenizers: str, with_ids: bool = False) -> DataFrame:
