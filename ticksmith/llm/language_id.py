@@ -26,7 +26,7 @@ from ticksmith.sources.tables import load
 # Texts that the classifiers are fitted on, over all languages.
 SAMPLE_ROWS = 2_000
 FEATURES = 4096
-ROWS_AT_ONCE = 1024
+ROWS_AT_ONCE = 64
 STEPS = 150
 # Below this share of the decoded probability the best language is ambiguous.
 SURE = 0.5
