@@ -10,7 +10,7 @@ common, a word's share is that of its count in the whole corpus.  So a word's
 probability is its frequency, times what the neighbours make of its digits.
 The counts are a table with a row for each different word, which grows with the
 corpus.  Texts are cut into slices of bounded size, each with its own
-vocabulary; a slice is joined with the counts of these words alone.
+vocabulary; a slice gets the counts of these words alone.
 
 Copies of the network each learn from a fixed number of words and are averaged,
 so the result hardly depends on how the corpus is partitioned.  What a copy has
@@ -25,7 +25,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ticksmith.llm.batches import text_slices
@@ -44,7 +44,7 @@ RATE = 0.3
 SCORED_AT_ONCE = 2048
 FAN_IN = 16
 EDGE = 0  # stands for what is beyond the ends of a text
-UNSEEN = 0.5  # added to every count, so that new words are possible
+UNSEEN = 0.5  # the count of a new word
 
 
 class Network(NamedTuple):
@@ -173,11 +173,11 @@ def summed(slices: DataFrame, of_partition: Callable[[Iterator[pa.RecordBatch]],
     return sum(np.frombuffer(r["vector"], np.float64) for r in vectors.collect())  # at most FAN_IN rows
 
 
-def untrained(counts: DataFrame) -> Network:
+def untrained(words: DataFrame) -> Network:
     """A network that knows the frequencies of digits and nothing of neighbours."""
     cells = np.full(DIGITS**2, UNSEEN)
     cell = F.col("word").bitwiseAND(DIGITS**2 - 1)
-    for row in counts.groupBy(cell.alias("cell")).agg(F.sum(F.col("n") + UNSEEN).alias("n")).collect():  # DIGITS**2 at most
+    for row in words.groupBy(cell.alias("cell")).agg(F.sum("n").alias("n")).collect():  # DIGITS**2 at most
         cells[row["cell"]] += row["n"]
     cells = cells.reshape(DIGITS, DIGITS)
     first = cells.sum(axis=1)
@@ -225,26 +225,38 @@ def trained(slices: DataFrame, network: Network, turn: int) -> Network:
     return network._replace(inner=rows.astype(np.float32), outer=(outer / met.sum()).reshape(WIDTH, -1).astype(np.float32))
 
 
-def fit_slices(slices: DataFrame) -> tuple[DataFrame, Network]:
-    counts = materialize(vocabularies(slices).groupBy("word").agg(F.sum("n").alias("n")))
-    network = untrained(counts)
+def fit_slices(slices: DataFrame) -> Network:
+    network = untrained(vocabularies(slices))
     copies = int(-(-network.words // COPY_WORDS))
     for turn in range(ROUNDS):
         network = trained(slices.coalesce(copies), network, turn)
-    return counts, network
+    return network
+
+
+def counts_elsewhere(words: DataFrame) -> DataFrame:
+    """The count in all slices of each word that a slice shares with others.
+
+    A word has one row for each slice at most, however frequent it is.
+    """
+    total = F.sum("n").over(Window.partitionBy("word"))
+    return words.withColumn("total", total).where("total > n").select("slice", "word", F.col("total").alias("n"))
 
 
 def score_slices(slices: DataFrame, counts: DataFrame, network: Network) -> DataFrame:
+    """Scores of all texts, given the corpus' counts of each slice's words.
+
+    A word without a row in ``counts`` is only in its slice.
+    """
     kind = slices.schema["doc_id"].dataType.elementType.simpleString()
     shared = slices.sparkSession.sparkContext.broadcast(network)  # of fixed size
 
     def run(texts: pa.Table, known: pa.Table) -> pa.Table:
         network = shared.value
         ((_, part),) = Slice.all_of(texts.combine_chunks().to_batches())
-        order = np.argsort(known.column("word").to_numpy().view(np.uint64))
-        n = known.column("n").to_numpy()[order]
+        n = np.bincount(part.places, minlength=len(part.vocabulary))
+        n[np.searchsorted(part.vocabulary, known.column("word").to_numpy().view(np.uint64))] = known.column("n").to_numpy()
         first, second = part.digits()
-        share = np.log((n + UNSEEN) / network.words) - network.first[first] - network.second[first, second]
+        share = np.log(np.maximum(n, UNSEEN) / network.words) - network.first[first] - network.second[first, second]
         around, each = part.around(), share[part.places]
         for at in range(0, len(each), SCORED_AT_ONCE):
             here = part.places[at : at + SCORED_AT_ONCE]
@@ -255,10 +267,9 @@ def score_slices(slices: DataFrame, counts: DataFrame, network: Network) -> Data
         ids = texts.column("doc_id").combine_chunks().flatten()
         return pa.table({"doc_id": ids, "n_words": pa.array(part.lengths), "log_likelihood": pa.array(total, pa.float64())})
 
-    known = vocabularies(slices).select("slice", "word").join(counts, "word", "left").fillna(0, ["n"])
     scored = (
         slices.groupBy("slice")
-        .cogroup(known.select(F.col("slice").alias("slice"), "word", "n").groupBy("slice"))
+        .cogroup(counts.select(F.col("slice").alias("slice"), "word", "n").groupBy("slice"))
         .applyInArrow(run, f"doc_id {kind}, n_words long, log_likelihood double")
     )
     return scored.withColumn("per_word", F.when(F.col("n_words") > 0, F.col("log_likelihood") / F.col("n_words")))
@@ -269,7 +280,9 @@ def fit(docs: DataFrame) -> tuple[DataFrame, Network]:
 
     Returns the count of every word (``word`` is its hash) and the network.
     """
-    return fit_slices(sliced(docs))
+    slices = sliced(docs)
+    counts = vocabularies(slices).groupBy("word").agg(F.sum("n").alias("n"))
+    return materialize(counts), fit_slices(slices)
 
 
 def score(docs: DataFrame, counts: DataFrame, network: Network) -> DataFrame:
@@ -279,10 +292,12 @@ def score(docs: DataFrame, counts: DataFrame, network: Network) -> DataFrame:
     repeated rows are scored each.  A text without words (null, empty or blank)
     has a log-likelihood of 0 and no value per word.
     """
-    return score_slices(sliced(docs), counts, network)
+    slices = sliced(docs)
+    known = vocabularies(slices).select("slice", "word").join(counts, "word", "left").fillna(0, ["n"])
+    return score_slices(slices, known, network)
 
 
 def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely every document is to a network trained on all of them."""
     slices = sliced(load(spark, data_dir, "documents"))
-    return score_slices(slices, *fit_slices(slices))
+    return score_slices(slices, counts_elsewhere(vocabularies(slices)), fit_slices(slices))
