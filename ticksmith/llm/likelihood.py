@@ -24,6 +24,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -67,6 +68,16 @@ class Network(NamedTuple):
         return odds
 
 
+def packed(values: np.ndarray) -> bytes:
+    """Compressed, with the first bytes of all numbers together, then the second ones."""
+    return zstandard.compress(values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes(), 1)
+
+
+def unpacked(data: pa.Buffer, kind: type) -> np.ndarray:
+    planes = np.frombuffer(zstandard.decompress(data), np.uint8).reshape(np.dtype(kind).itemsize, -1)
+    return np.ascontiguousarray(planes.T).view(kind).ravel()
+
+
 class Slice(NamedTuple):
     """Some texts, as places in their sorted vocabulary of hashes."""
 
@@ -80,7 +91,7 @@ class Slice(NamedTuple):
         for batch in batches:
             for i in range(batch.num_rows):
                 parts = (batch.column(c)[i].as_buffer() for c in Slice._fields)
-                yield batch.column("slice")[i].as_py(), Slice(*map(np.frombuffer, parts, kinds))
+                yield batch.column("slice")[i].as_py(), Slice(*map(unpacked, parts, kinds))
 
     def around(self) -> np.ndarray:
         """For every word the rows of ``Network.inner`` that its neighbours have."""
@@ -109,7 +120,7 @@ def sliced(docs: DataFrame) -> DataFrame:
             vocabulary, places = np.unique(hashes, return_inverse=True)
             ids = pa.ListArray.from_arrays(pa.array([0, batch.num_rows], pa.int32()), batch.column("doc_id"))
             parts = lengths.astype(np.int64), vocabulary, places.astype(np.uint32)
-            columns = [pa.array([number], pa.int64()), ids, *(pa.array([part.tobytes()], pa.binary()) for part in parts)]
+            columns = [pa.array([number], pa.int64()), ids, *(pa.array([packed(part)], pa.binary()) for part in parts)]
             yield pa.RecordBatch.from_arrays(columns, ["slice", "doc_id", *Slice._fields])
             number += 1
 
@@ -155,13 +166,12 @@ def summed(slices: DataFrame, of_partition: Callable[[Iterator[pa.RecordBatch]],
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vector = of_partition(batches)
+        vector = of_partition(batches).astype(np.float32)
         at = TaskContext.get().partitionId()
         yield pa.RecordBatch.from_arrays([pa.array([at], pa.int64()), pa.array([vector.tobytes()])], ["at", "vector"])
 
     def add(group: pa.Table) -> pa.Table:
-        vectors = (np.frombuffer(v.as_buffer(), np.float64) for v in group.column("vector"))
-        total = sum(vectors)
+        total = sum(np.frombuffer(v.as_buffer(), np.float32).astype(np.float64) for v in group.column("vector")).astype(np.float32)
         return pa.table({"at": group.column("at").slice(0, 1), "vector": pa.array([total.tobytes()], pa.binary())})
 
     vectors = slices.drop("doc_id").mapInArrow(run, "at long, vector binary")
@@ -170,7 +180,7 @@ def summed(slices: DataFrame, of_partition: Callable[[Iterator[pa.RecordBatch]],
         group = F.floor(F.col("at") / FAN_IN)
         vectors = vectors.withColumn("at", group).groupBy("at").applyInArrow(add, "at long, vector binary")
         partitions = -(-partitions // FAN_IN)
-    return sum(np.frombuffer(r["vector"], np.float64) for r in vectors.collect())  # at most FAN_IN rows
+    return sum(np.frombuffer(r["vector"], np.float32).astype(np.float64) for r in vectors.collect())  # at most FAN_IN rows
 
 
 def untrained(words: DataFrame) -> Network:
