@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from ticksmith.functions.names import MODEL_FEATURES
 from ticksmith.functions.timeutil import to_millis
 from ticksmith.operators import model as mdl
+from ticksmith.operators.drift import feature_drift as drift_of_features
 from ticksmith.operators.model_cycle import Cycle, replay
 from ticksmith.operators import signals as sig
 from ticksmith.session import materialize, new_work_dir, use_utc
@@ -245,3 +246,11 @@ def model_cycle(spark: SparkSession, data_dir: str, first="2026-11-02T02:00:00Z"
     ``output_path`` (by default a new folder)."""
     cycle = Cycle(to_millis(first) // 1000, to_millis(last) // 1000, length=L, rank=RANK)
     return replay(_metrics(spark, data_dir), cycle, output_path or new_work_dir(spark, "model-cycle"))
+
+
+def feature_drift(spark: SparkSession, data_dir: str, first="2026-11-02T02:00:00Z", last="2026-11-04T22:00:00Z") -> DataFrame:
+    """How far every symbol's market has moved from what its model learned, at
+    each retraining: the model's features in the training span against the two
+    hours scored next, over the rows with an extreme RSI that models see."""
+    rows = sig.rsi_extremes(_metrics(spark, data_dir)).dropDuplicates()
+    return drift_of_features(rows, Cycle(to_millis(first) // 1000, to_millis(last) // 1000))
