@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ticksmith.operators.neighbors import with_previous
+from ticksmith.session import materialize
 
 CHUNK_S = 1 << 15
 
@@ -22,9 +23,10 @@ def feed_delays(deliveries: DataFrame, ttl: int = 60, percent: int = 99, chunk:
     of messages at each delay.
     """
     delay = (F.unix_millis("publish_time") - F.unix_millis("ts")).alias("delay")
-    messages = deliveries.groupBy("message_id").agg(
+    grouped = deliveries.groupBy("message_id").agg(
         F.first("major_key").alias("symbol"), F.first("ts").alias("ts"), F.min("publish_time").alias("publish_time"), F.count("*").alias("n")
     ).select("symbol", "n", delay, F.floor(F.unix_millis("ts") / 1000).alias("sec"))
+    messages = materialize(grouped)  # delays and silences both come from it, so messages are decoded once
 
     counts = messages.groupBy("symbol", "delay").agg(F.count("*").alias("messages"), F.sum("n").alias("deliveries"))
     every = Window.partitionBy("symbol")
