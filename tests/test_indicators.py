@@ -1,8 +1,11 @@
 import math
 import random
 
+import numpy as np
+import pandas as pd
 import pytest
 
+from ticksmith.functions import frame_kernel
 from ticksmith.operators.bars import bars
 from ticksmith.operators.indicators import trailing_indicators
 from tests.helpers import numeric_points, series
@@ -126,3 +129,31 @@ def test_span_must_be_whole_steps(spark):
     b = bars(series(spark, [1, 2], 5), 5000)
     with pytest.raises(ValueError):
         trailing_indicators(b, 6000, 10000)
+
+
+def test_series_in_one_batch_do_not_mix():
+    rng = np.random.default_rng(4)
+    parts = [np.cumsum(rng.integers(1, 9, rows)) for rows in (40, 1, 25)]
+    closes = [rng.normal(9, 1, len(k)) for k in parts]
+    alone = [frame_kernel.frame_indicators(k, x, x, np.ones(len(k)), 20, 0.5, 2.0) for k, x in zip(parts, closes)]
+    keys = pd.DataFrame({"key": np.repeat(["a", None, "b"], [40, 1, 25])})
+    k = frame_kernel.joined_buckets(np.concatenate(parts), frame_kernel.group_numbers(keys), 20)
+    x = np.concatenate(closes)
+    together = frame_kernel.frame_indicators(k, x, x, np.ones(len(k)), 20, 0.5, 2.0)
+    for name, values in together.items():
+        assert values == pytest.approx(np.concatenate([found[name] for found in alone]), rel=1e-12), name
+
+
+def test_frames_reach_over_batches(spark):
+    bars_df = bars(series(spark, [1.0 + i % 7 for i in range(90)], 1), 1000)
+    whole = trailing_indicators(bars_df, 1000, 30_000).orderBy("window_start").collect()
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, 7)
+    try:
+        cut = trailing_indicators(bars_df, 1000, 30_000).orderBy("window_start").collect()
+    finally:
+        spark.conf.set(setting, before)
+    assert len(cut) == 90 and [r.SUM_MOVEMENT_COUNT for r in cut] == [min(i + 1, 30) for i in range(90)]
+    for a, b in zip(whole, cut):
+        assert a[10:] == pytest.approx(b[10:], rel=1e-12)
